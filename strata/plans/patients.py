@@ -192,7 +192,7 @@ def risk_profile_columns(df: DataFrame) -> DataFrame:
                * F.when(F.col("bmi") > 30, 1.2).otherwise(1.0)
                * F.when(F.col("smoker"), 1.5).otherwise(1.0)
                * F.when(F.col("region") == "NORTHEAST", 1.2).otherwise(1.0)
-               * (F.lit(0.8) + F.lit(0.1) * digit))
+               * (F.lit(0.8) + F.lit(0.1) * (digit % 5)))
     df = df.withColumn("charges", charges)
     plan = (F.when(a >= 65, "Medicare").when(F.col("charges") < 1500, "Medicaid")
             .when(F.col("charges") > 5000, "PPO").when(F.col("region") == "SOUTHWEST", "HMO")
