@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
     "header": "true",
+    # Full microsecond precision, so timestamps survive a read-back unchanged.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
