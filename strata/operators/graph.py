@@ -52,10 +52,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _canonical(edges).checkpoint()
+    rounds = 0
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Converged when the edge set is unchanged: one job over the symmetric difference.
+        changed = (nxt.withColumn("__new", F.lit(True)).join(e.withColumn("__old", F.lit(True)), ["src", "dst"], "full_outer")
+                   .filter(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count())
         e = nxt
+        rounds += 1
         if changed == 0:
             break
     else:

@@ -26,11 +26,11 @@ def with_neighbours(df: DataFrame, key: str, day: str, tie: str, cols: Sequence[
     """
     cols = list(cols)
     in_day = Window.partitionBy(key, day).orderBy(F.col(tie).asc())
-    in_day_desc = Window.partitionBy(key, day).orderBy(F.col(tie).desc())
+    whole_day = Window.partitionBy(key, day)
     payload = F.struct(*[F.col(c) for c in cols])
     rows = (df.withColumn("__payload", payload)
             .withColumn("__pos", F.row_number().over(in_day))
-            .withColumn("__from_end", F.row_number().over(in_day_desc)))
+            .withColumn("__from_end", (F.count(F.lit(1)).over(whole_day) - F.col("__pos") + 1).cast("int")))
     rows = rows.withColumns({
         **{f"__in_lag{j}": F.lag("__payload", j).over(in_day) for j in range(1, lags + 1)},
         **{f"__in_lead{j}": F.lead("__payload", j).over(in_day) for j in range(1, leads + 1)},

@@ -197,7 +197,9 @@ def approx_unique_patients_by_file(spark: SparkSession, data_dir: str, rsd: floa
 
 def patient_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                 salt: str = DEFAULT_SALT) -> DataFrame:
-    cfg = _cfg(as_of, env, salt)
-    events = load_events_fact(spark, data_dir, cfg)
-    current = load_dimension(spark, data_dir, cfg).filter(F.col("is_current"))
-    return patient_overview(current, load_claims_fact(spark, data_dir, cfg), events, stays(events), vital_trends(events))
+    from strata.plans.layers import Layers
+
+    layers = Layers(spark, data_dir, _cfg(as_of, env, salt))
+    events = layers.events_fact
+    current = layers.dimension.filter(F.col("is_current"))
+    return patient_overview(current, layers.claims_fact, events, stays(events), vital_trends(events))

@@ -80,25 +80,21 @@ def acceptance_rows(bronze_patients: DataFrame, silver_patients: DataFrame, silv
 def dataset_checks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                    salt: str = DEFAULT_SALT) -> DataFrame:
     """Unique keys, non-empty and minimum-size checks of the patient dimension and resolved identities."""
-    from strata.plans.gold import load_dimension
-    from strata.plans.identity import load_resolved
+    from strata.plans.layers import Layers
 
-    cfg = RunConfig(as_of=as_of, env=env, salt=salt)
-    return dataset_check_rows(load_dimension(spark, data_dir, cfg), load_resolved(spark, data_dir, cfg))
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
+    return dataset_check_rows(layers.dimension, layers.resolved_identity)
 
 
 def acceptance_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                      salt: str = DEFAULT_SALT) -> DataFrame:
     """Go-live acceptance checks over bronze, silver and resolved identity tables."""
-    from strata.plans.claims import load_silver_claims
-    from strata.plans.events import load_silver_events
-    from strata.plans.identity import load_resolved
-    from strata.plans.patients import load_bronze_patients, load_silver_patients
+    from strata.plans.layers import Layers
 
     cfg = RunConfig(as_of=as_of, env=env, salt=salt)
-    return acceptance_rows(load_bronze_patients(spark, data_dir, cfg), load_silver_patients(spark, data_dir, cfg),
-                           load_silver_claims(spark, data_dir, cfg), load_silver_events(spark, data_dir, cfg),
-                           load_resolved(spark, data_dir, cfg), cfg.as_of)
+    layers = Layers(spark, data_dir, cfg)
+    return acceptance_rows(layers.bronze_patients, layers.silver_patients, layers.silver_claims,
+                           layers.silver_events, layers.resolved_identity, cfg.as_of)
 
 
 def patient_change_feed(spark: SparkSession, data_dir: str, t1=dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),

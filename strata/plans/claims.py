@@ -215,15 +215,13 @@ def _cfg(as_of, env) -> RunConfig:
 
 
 def load_bronze_claims(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return bronze_claims(read_table(spark, data_dir, CLAIM_FEED), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).bronze_claims
 
 
 def load_silver_claims(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    from strata.plans.patients import load_silver_patients
-
-    patient_cfg = RunConfig(as_of=cfg.as_of, env=cfg.env, salt=cfg.salt)
-    return silver_claims(load_bronze_claims(spark, data_dir, cfg),
-                         load_silver_patients(spark, data_dir, patient_cfg), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).silver_claims
 
 
 def bronze_claims_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev") -> DataFrame:

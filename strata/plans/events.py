@@ -271,13 +271,13 @@ def _cfg(as_of, env) -> RunConfig:
 
 
 def load_bronze_events(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return bronze_events(read_table(spark, data_dir, MEDICAL_EVENT_FEED), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).bronze_events
 
 
 def load_silver_events(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    from strata.plans.patients import load_silver_patients
-
-    return silver_events(load_bronze_events(spark, data_dir, cfg), load_silver_patients(spark, data_dir, cfg), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).silver_events
 
 
 def bronze_medical_events_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

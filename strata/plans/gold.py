@@ -91,22 +91,21 @@ def _cfg(as_of, env, salt) -> RunConfig:
     return RunConfig(as_of=as_of, env=env, salt=salt)
 
 
-def load_dimension(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    from strata.plans.patients import load_silver_patients
+def _layers(spark: SparkSession, data_dir: str, cfg: RunConfig):
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg)
 
-    return patient_dimension(load_silver_patients(spark, data_dir, cfg))
 
+def load_dimension(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
+    return _layers(spark, data_dir, cfg).dimension
 
-def load_claims_fact(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    from strata.plans.claims import load_silver_claims
 
-    return claims_fact(load_silver_claims(spark, data_dir, cfg), load_dimension(spark, data_dir, cfg))
+def load_claims_fact(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
+    return _layers(spark, data_dir, cfg).claims_fact
 
 
 def load_events_fact(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    from strata.plans.events import load_silver_events
-
-    return events_fact(load_silver_events(spark, data_dir, cfg), load_dimension(spark, data_dir, cfg))
+    return _layers(spark, data_dir, cfg).events_fact
 
 
 def gold_patient_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
@@ -135,9 +134,9 @@ def gold_medical_events_fact(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 def claims_with_patient_version(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                                 salt: str = DEFAULT_SALT) -> DataFrame:
     """Each gold claim with the patient version valid at 00:00 UTC of its claim date."""
-    cfg = _cfg(as_of, env, salt)
-    claims = load_claims_fact(spark, data_dir, cfg)
-    dim = load_dimension(spark, data_dir, cfg).select("patient_id", "effective_from", "effective_to",
+    layers = _layers(spark, data_dir, _cfg(as_of, env, salt))
+    claims = layers.claims_fact
+    dim = layers.dimension.select("patient_id", "effective_from", "effective_to",
                                                        "insurance_plan", "region", "patient_risk_category")
     joined = join_as_of(claims, dim, "patient_id", F.to_timestamp(F.col("claim_date")))
     return joined.select("claim_id", "patient_id", "claim_date", "claim_amount",
@@ -152,7 +151,6 @@ def gold_publish_gate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, e
     """Fail-level checks on the gold tables of this run (the refresh job aborts when any fails)."""
     from strata.plans.landing import rescued_landing_rows
 
-    cfg = _cfg(as_of, env, salt)
+    layers = _layers(spark, data_dir, _cfg(as_of, env, salt))
     rescued = rescued_landing_rows(spark, data_dir).filter(F.col("_rescued_data").isNotNull())
-    return publish_checks(load_dimension(spark, data_dir, cfg), load_claims_fact(spark, data_dir, cfg),
-                          load_events_fact(spark, data_dir, cfg), rescued)
+    return publish_checks(layers.dimension, layers.claims_fact, layers.events_fact, rescued)

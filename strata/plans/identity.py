@@ -293,16 +293,21 @@ def _cfg(as_of, env="dev") -> RunConfig:
     return RunConfig(as_of=as_of, env=env)
 
 
+def _layers(spark: SparkSession, data_dir: str, cfg: RunConfig):
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg)
+
+
 def load_bronze_identity(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return bronze_identity(read_table(spark, data_dir, IDENTITY_RECORDS), cfg)
+    return _layers(spark, data_dir, cfg).bronze_identity
 
 
 def load_resolved(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return resolved_identity(load_bronze_identity(spark, data_dir, cfg), cfg)
+    return _layers(spark, data_dir, cfg).resolved_identity
 
 
 def load_enriched(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return enrich_relationships(load_resolved(spark, data_dir, cfg), read_table(spark, data_dir, IDENTITY_LINKS), cfg)
+    return _layers(spark, data_dir, cfg).enriched_identity
 
 
 def bronze_identity_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev") -> DataFrame:
@@ -341,11 +346,9 @@ def identity_sla_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 def identity_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                       salt: str = DEFAULT_SALT, target: float = 98.0) -> DataFrame:
     """Share of distinct silver patients with a resolved identity (matched on payload patient id)."""
-    from strata.plans.patients import load_silver_patients
-
-    cfg = RunConfig(as_of=as_of, env=env, salt=salt)
-    ids = load_silver_patients(spark, data_dir, cfg).select("patient_id").distinct()
-    resolved = load_resolved(spark, data_dir, cfg).select(F.col("data_patient_id").alias("patient_id"))
+    layers = _layers(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
+    ids = layers.silver_patients.select("patient_id").distinct()
+    resolved = layers.resolved_identity.select(F.col("data_patient_id").alias("patient_id"))
     covered = ids.join(resolved, "patient_id", "left_semi").withColumn("__covered", F.lit(1))
     flagged = ids.join(covered, "patient_id", "left")
     row = flagged.agg(F.count(F.lit(1)).cast("bigint").alias("patients"),

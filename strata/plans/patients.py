@@ -334,11 +334,13 @@ def _cfg(as_of, env, salt) -> RunConfig:
 
 
 def load_bronze_patients(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return bronze_patients(read_table(spark, data_dir, PATIENT_FEED), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).bronze_patients
 
 
 def load_silver_patients(spark: SparkSession, data_dir: str, cfg: RunConfig) -> DataFrame:
-    return silver_patients(load_bronze_patients(spark, data_dir, cfg), cfg)
+    from strata.plans.layers import Layers
+    return Layers(spark, data_dir, cfg).silver_patients
 
 
 def bronze_patients_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",

@@ -76,24 +76,20 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 def orphan_claims(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                   salt: str = DEFAULT_SALT) -> DataFrame:
     """Bronze claims whose patient is unknown to bronze patients."""
-    from strata.plans.claims import load_bronze_claims
-    from strata.plans.patients import load_bronze_patients
+    from strata.plans.layers import Layers
 
-    cfg = RunConfig(as_of=as_of, env=env, salt=salt)
-    return (orphan_rows(load_bronze_claims(spark, data_dir, cfg), load_bronze_patients(spark, data_dir, cfg),
-                        "patient_id")
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
+    return (orphan_rows(layers.bronze_claims, layers.bronze_patients, "patient_id")
             .select("claim_id", "patient_id", "claim_date", "_file_name"))
 
 
 def orphan_medical_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
                           salt: str = DEFAULT_SALT) -> DataFrame:
     """Bronze clinical events whose patient is unknown to bronze patients."""
-    from strata.plans.events import load_bronze_events
-    from strata.plans.patients import load_bronze_patients
+    from strata.plans.layers import Layers
 
-    cfg = RunConfig(as_of=as_of, env=env, salt=salt)
-    return (orphan_rows(load_bronze_events(spark, data_dir, cfg), load_bronze_patients(spark, data_dir, cfg),
-                        "patient_id")
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
+    return (orphan_rows(layers.bronze_events, layers.bronze_patients, "patient_id")
             .select("event_id", "patient_id", "event_date", "_file_name"))
 
 
