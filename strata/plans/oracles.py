@@ -20,9 +20,21 @@ def _read(name: str) -> str:
         return f.read()
 
 
-def _expand(text: str) -> str:
-    """Replace ``-- include: _block.sql`` lines with the block's text (blocks may include others)."""
-    return _INCLUDE.sub(lambda m: _expand(_read(m.group(1))), text)
+def _expand(text: str, seen: set[str] | None = None) -> str:
+    """Replace ``-- include: _block.sql`` lines with the block's text, each block once per statement.
+
+    Blocks may include other blocks; a block already included earlier expands to nothing.
+    """
+    seen = set() if seen is None else seen
+
+    def one(match: re.Match) -> str:
+        name = match.group(1)
+        if name in seen:
+            return ""
+        seen.add(name)
+        return _expand(_read(name), seen)
+
+    return _INCLUDE.sub(one, text)
 
 
 def load_oracles() -> dict[str, str]:
