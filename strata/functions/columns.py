@@ -36,9 +36,19 @@ def good_id(c: ColumnOrName, min_length: int = 5) -> Column:
     return passes(c.isNotNull() & (F.length(c) >= min_length))
 
 
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def strict_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text read as a date only when it is exactly ``fmt`` and names a real day; else NULL."""
-    return F.try_to_date(_col(c), fmt)
+    """Text read as a date only when it is exactly ``fmt`` and names a real day; else NULL.
+
+    For the ISO form the shape is checked with a pattern and the value read with a date cast, which
+    rejects impossible days and is several times cheaper per row than a formatter-based parse.
+    """
+    c = _col(c)
+    if fmt == "yyyy-MM-dd":
+        return F.when(c.rlike(ISO_DAY), c.try_cast("date"))
+    return F.try_to_date(c, fmt)
 
 
 def recode(c: ColumnOrName, mapping: Mapping[str, Iterable[str]], *, default: Column | None = None,
