@@ -132,3 +132,13 @@ def test_generated_distributions(spark):
     assert abs(total / n - 5.5) <= 0.1 and all(abs(r["count"] / total - 0.2) <= 0.02 for r in e)
     G.check_no_orphans(claims, pats, "claims")
     pats.unpersist()
+
+
+def test_generated_health_profile(spark):
+    pats = G.generate_patients(spark, 20000, seed=4, as_of=AS_OF)
+    hp = G.generate_health_profile(pats, seed=4, as_of=AS_OF)
+    s = hp.agg(F.avg("bmi").alias("bmi"), F.min("bmi").alias("lo"), F.max("bmi").alias("hi"),
+               F.avg("children").alias("kids"), F.avg(F.col("smoker").cast("int")).alias("smoke"),
+               F.min("charges").alias("min_charge")).first()
+    assert 16 <= s["lo"] and s["hi"] <= 50 and abs(s["bmi"] - 28) < 0.5
+    assert abs(s["kids"] - 1.2) < 0.05 and 0.1 < s["smoke"] < 0.4 and s["min_charge"] > 0
