@@ -54,3 +54,27 @@ LANDING_SCHEMAS = {
 }
 
 FILE_NAME = "_file_name"
+
+
+def _with_file_name(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(FILE_NAME, S, True)])
+
+
+IDENTITY_LINK = _schema(("link_id", T.LongType()), ("source_identity_resolution_id", S),
+                        ("target_identity_resolution_id", S), ("relationship_type", S))
+
+JOB_RUN = _schema(("update_id", S), ("pipeline_id", S), ("pipeline_name", S), ("state", S),
+                  ("execution_time_ms", T.LongType()), ("timestamp", TS))
+
+LANDING_LINE = _schema(("file_name", S), ("line_no", T.IntegerType()), ("line", S))
+
+# Landing table -> its schema, so reads need not infer it from file footers.
+TABLE_SCHEMAS = {
+    "patient_feed": _with_file_name(PATIENT_RAW),
+    "claim_feed": _with_file_name(CLAIM_RAW),
+    "medical_event_feed": _with_file_name(MEDICAL_EVENT_RAW),
+    "identity_records": IDENTITY_RECORD,
+    "identity_links": IDENTITY_LINK,
+    "job_runs": JOB_RUN,
+    "landing_lines": LANDING_LINE,
+}

@@ -24,7 +24,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A landing table; known tables are read with their declared schema (no footer inference)."""
+    from strata.sources.schemas import TABLE_SCHEMAS
+
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,8 +37,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
     The path is given as a glob so that a table stored as a single Parquet file also streams.
     """
+    from strata.sources.schemas import TABLE_SCHEMAS
+
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
+    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
