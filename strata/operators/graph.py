@@ -43,6 +43,20 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every edge joins a leaf to its component's centre (the fixed point of the rounds).
+
+    True when no node is both a source and a target and every source has exactly one edge: then each
+    component is a star whose centre, the target, is smaller than all its leaves, so it is the
+    component's smallest id and further rounds change nothing. One aggregation, one job.
+    """
+    ends = (e.select(F.col("src").alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i"))
+            .unionByName(e.select(F.col("dst").alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i"))))
+    bad = (ends.groupBy("n").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
+           .filter((F.col("o") > 1) | ((F.col("o") > 0) & (F.col("i") > 0))))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest id of the node's component.
 
@@ -52,18 +66,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _canonical(edges).checkpoint()
-    rounds = 0
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Converged when the edge set is unchanged: one job over the symmetric difference.
-        changed = (nxt.withColumn("__new", F.lit(True)).join(e.withColumn("__old", F.lit(True)), ["src", "dst"], "full_outer")
-                   .filter(F.col("__new").isNull() | F.col("__old").isNull()).limit(1).count())
-        e = nxt
-        rounds += 1
-        if changed == 0:
-            break
-    else:
-        raise NoConvergence(f"connected components did not converge in {max_rounds} rounds")
+    if not _is_star_forest(e):
+        for _ in range(max_rounds):
+            e = _small_star(_large_star(e)).checkpoint()
+            if _is_star_forest(e):
+                break
+        else:
+            raise NoConvergence(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every component is a star whose centre is its smallest id.
     labels = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     centres = e.select(F.col("dst").alias("id")).distinct().withColumn("component", F.col("id"))
