@@ -142,11 +142,8 @@ def claim_quarantine_rows(raw: DataFrame, cfg: RunConfig, extra_columns: list[st
             .select(*QUARANTINE_COLUMNS, *(extra_columns or [])))
 
 
-def silver_claims(bronze: DataFrame, silver_patient_ids: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Latest delivery per claim, typed and categorised, restricted to known patients.
-
-    The patient check is a left-semi join, so repeated patient rows never multiply claims.
-    """
+def silver_claim_candidates(bronze: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The latest delivery of each claim, typed and categorised, before the silver rules."""
     shaped = bronze.select(
         "claim_id", "patient_id",
         F.col("_claim_amount_numeric").alias("claim_amount"),
@@ -160,16 +157,36 @@ def silver_claims(bronze: DataFrame, silver_patient_ids: DataFrame, cfg: RunConf
         _ts(cfg.as_of).alias("processed_at"),
         "_ingested_at", "_file_name", "diagnosis_code_valid",
     )
-    latest = latest_per_key(shaped, ["claim_id"], [
+    return latest_per_key(shaped, ["claim_id"], [
         F.col("_ingested_at").desc_nulls_last(), F.col("_file_name").desc_nulls_last(),
         *asc_nulls_last(SILVER_COLUMNS)])
-    valid = latest.filter(
-        passes((F.col("claim_amount") > 0) & (F.col("claim_amount") < 1_000_000))
-        & passes(F.col("claim_status").isin(*SILVER_STATUSES))
-        & passes(F.col("diagnosis_code_valid")))
+
+
+def silver_rules() -> list[Rule]:
+    """Drop rules of silver claims (the known-patient rule is a semi join, see :func:`silver_claims`)."""
+    return [
+        Rule("valid_claim_amount", (F.col("claim_amount") > 0) & (F.col("claim_amount") < 1_000_000), DROP),
+        Rule("valid_claim_status", F.col("claim_status").isin(*SILVER_STATUSES), DROP),
+        Rule("valid_diagnosis_code", F.col("diagnosis_code_valid"), DROP),
+    ]
+
+
+def silver_claims(bronze: DataFrame, silver_patient_ids: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Latest delivery per claim, typed and categorised, passing the rules, for known patients only.
+
+    The patient check is a left-semi join, so repeated patient rows never multiply claims.
+    """
+    valid = expect_or_drop(silver_claim_candidates(bronze, cfg), silver_rules())
     return valid.join(silver_patient_ids.select("patient_id"), "patient_id", "left_semi").select(*SILVER_COLUMNS)
 
 
+def silver_rule_counts(bronze: DataFrame, silver_patient_ids: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Pass and fail counts of the silver claim rules, the known-patient rule included."""
+    known = silver_patient_ids.select("patient_id").distinct().withColumn("__known", F.lit(True))
+    flagged = silver_claim_candidates(bronze, cfg).join(known, "patient_id", "left")
+    return rule_report(flagged, [*silver_rules(), Rule("known_patient", F.col("__known").isNotNull(), DROP)])
+
+
 def bronze_quality_metrics(bronze: DataFrame) -> DataFrame:
     g = bronze.groupBy("_pipeline_env", "_file_name").agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -247,6 +264,15 @@ def silver_claims_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return load_silver_claims(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
 
 
+def silver_claim_rule_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
+                             salt: str = DEFAULT_SALT) -> DataFrame:
+    """Pass and fail counts of every silver claim rule over the latest delivery of each bronze claim."""
+    from strata.plans.layers import Layers
+
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
+    return silver_rule_counts(layers.bronze_claims, layers.silver_patients, layers.cfg)
+
+
 def latest_claim_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim: deliveries, first and last delivery time, latest standard status, distinct statuses.
 

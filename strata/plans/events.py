@@ -310,6 +310,13 @@ def silver_medical_events_build(spark: SparkSession, data_dir: str, as_of=DEFAUL
     return load_silver_events(spark, data_dir, RunConfig(as_of=as_of, env=env, salt=salt))
 
 
+def silver_event_rule_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
+                             salt: str = DEFAULT_SALT) -> DataFrame:
+    """Counts of the silver clinical event warn rules (no row is dropped by them)."""
+    cfg = RunConfig(as_of=as_of, env=env, salt=salt)
+    return rule_report(load_silver_events(spark, data_dir, cfg), silver_rules(cfg))
+
+
 def retained_recent_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Event deliveries no older than ``days`` before ``as_of`` (a filter pushed into the scan)."""
     from strata.sources.retention import within_retention
