@@ -12,7 +12,7 @@ from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
 from strata.operators.distribution import approx_quantiles, iqr_outliers, window_drift
 from strata.operators.sequence import with_neighbours
 from strata.plans.events import blood_pressure
-from strata.plans.gold import load_claims_fact, load_dimension, load_events_fact
+from strata.plans.gold import load_claims_fact, load_events_fact
 from strata.sources.tables import MEDICAL_EVENT_FEED, read_table
 
 # Claim amount bands (lower bound inclusive), in ascending order; the last band is open.

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
-from strata.functions.columns import code_list_array, non_empty, passes, recode, strict_date, weighted_presence
+from strata.functions.columns import code_list_array, non_empty, passes, strict_date
 from strata.operators.dedup import latest_per_key
 from strata.operators.graph import connected_components, reachable_within, with_component_size
 from strata.operators.rules import DROP, FAIL, WARN, Rule, expect_or_drop, expect_or_fail, rule_report
