@@ -2,7 +2,7 @@
 
 A job that needs several layers (gold facts need silver claims and the patient dimension, both of
 which need silver patients) asks one ``Layers`` object for them. Each DataFrame is declared once and
-shared, so the driver builds and analyses each plan once, and Spark sees identical sub-plans that it
+shared, so Spark's driver builds and analyses each plan once, and Spark sees identical sub-plans that it
 can reuse within a query instead of recomputing them.
 """
 

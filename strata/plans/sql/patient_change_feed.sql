@@ -1,4 +1,4 @@
--- Patients inserted, updated or deleted between the feed snapshots at 2024-01-01 and the reference instant.
+-- Patients inserted, updated or deleted between the feed snapshots at 2024-01-01 and the run instant.
 WITH snap AS (
   SELECT *, count(*) OVER (PARTITION BY snapshot, patient_id) AS versions,
          row_number() OVER (PARTITION BY snapshot, patient_id ORDER BY _ingested_at DESC, effective_date DESC NULLS LAST,

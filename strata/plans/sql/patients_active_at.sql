@@ -1,4 +1,4 @@
--- The version of each patient valid at the reference instant.
+-- The version of each patient valid at the run instant.
 WITH
 -- include: _gold.sql
 result AS (
