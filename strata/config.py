@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 UTC = dt.timezone.utc
 
-# Reference instant used when the caller does not pin one.
+# Run instant used when the caller does not pin one.
 DEFAULT_AS_OF = dt.datetime(2024, 4, 15, 0, 0, 0, tzinfo=UTC)
 
 # Salt appended to SSNs before hashing when the caller does not supply one.
