@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
@@ -90,6 +90,23 @@ def claim_metrics(claims: DataFrame) -> DataFrame:
                     (F.lit(100.0) * F.col("__denied") / F.col("claims")).alias("denial_rate"))
 
 
+def denial_trends(claims: DataFrame) -> DataFrame:
+    """Monthly denial rate per provider and diagnosis family (the code's letter), with the change from
+    the previous month that family had claims for that provider.
+
+    One aggregation to (provider, family, month), then a window over those monthly rows only, so a busy
+    provider contributes one row per month and family to the window, not its claims.
+    """
+    family = F.substring(F.col("diagnosis_code"), 1, 1)
+    monthly = (claims.filter(F.col("claim_month").isNotNull())
+               .groupBy("provider_id", family.alias("diagnosis_family"), "claim_month")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                    F.count_if(F.col("claim_status") == "denied").cast("bigint").alias("denied")))
+    monthly = monthly.withColumn("denial_rate", F.lit(100.0) * F.col("denied") / F.col("claims"))
+    w = Window.partitionBy("provider_id", "diagnosis_family").orderBy("claim_month")
+    return monthly.withColumn("denial_rate_change", F.col("denial_rate") - F.lag("denial_rate").over(w))
+
+
 def provider_metrics(events: DataFrame) -> DataFrame:
     return events.groupBy("medical_provider").agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -187,6 +204,12 @@ def approx_claim_amount_quantiles(spark: SparkSession, data_dir: str, as_of=DEFA
     return q.select("procedure_code", F.col("__n").alias("claims"), "p25", "p50", "p75", "p95")
 
 
+def claim_denial_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
+                        salt: str = DEFAULT_SALT) -> DataFrame:
+    """Monthly denial rates of gold claims per provider and diagnosis family, with month-over-month change."""
+    return denial_trends(load_claims_fact(spark, data_dir, _cfg(as_of, env, salt)))
+
+
 def approx_unique_patients_by_file(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact events and approximate distinct patients per landing file and source (HyperLogLog++)."""
     feed = read_table(spark, data_dir, MEDICAL_EVENT_FEED)

@@ -386,6 +386,30 @@ def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
                          "component_size")
 
 
+def link_quality(links: DataFrame, records: DataFrame) -> DataFrame:
+    """Per relationship type: links, and how many are self-links, have no target, point at no known
+    record, or repeat an earlier (source, target) pair under another link id."""
+    known = records.select(F.col("identity_resolution_id").alias("target_identity_resolution_id")).distinct() \
+        .withColumn("__known", F.lit(True))
+    pair_counts = (links.groupBy("source_identity_resolution_id", "target_identity_resolution_id")
+                   .agg(F.count(F.lit(1)).alias("__copies")))
+    flagged = (links.join(known, "target_identity_resolution_id", "left")
+               .join(pair_counts, ["source_identity_resolution_id", "target_identity_resolution_id"], "left"))
+    target = F.col("target_identity_resolution_id")
+    return flagged.groupBy("relationship_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("links"),
+        F.count_if(target.isNull()).cast("bigint").alias("null_targets"),
+        F.count_if(passes(target == F.col("source_identity_resolution_id"))).cast("bigint").alias("self_links"),
+        F.count_if(target.isNotNull() & F.col("__known").isNull()).cast("bigint").alias("dangling_targets"),
+        F.count_if(target.isNotNull() & (F.col("__copies") > 1)).cast("bigint").alias("repeated_pair_links"),
+        F.countDistinct("source_identity_resolution_id").cast("bigint").alias("sources"))
+
+
+def identity_link_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the identity link feed by relationship type (targets checked against all records)."""
+    return link_quality(read_table(spark, data_dir, IDENTITY_LINKS), read_table(spark, data_dir, IDENTITY_RECORDS))
+
+
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_clusters(read_table(spark, data_dir, PATIENT_FEED))
 
