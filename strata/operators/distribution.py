@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,18 +32,19 @@ def window_drift(df: DataFrame, when: Column, bucket: Column, *, old: tuple, new
     tagged = df.select(side.alias("__side"), bucket.alias(label)).filter(F.col("__side").isNotNull())
     counts = tagged.groupBy(label).agg(F.count_if(F.col("__side") == "old").cast("bigint").alias("old_count"),
                                        F.count_if(F.col("__side") == "new").cast("bigint").alias("new_count"))
-    totals = counts.agg(F.sum("old_count").alias("__old_total"), F.sum("new_count").alias("__new_total"))
-    shared = counts.withColumn("__k", F.lit(1)).join(totals.withColumn("__k", F.lit(1)), "__k")
+    # Totals and the distance are windows over the per-bucket counts: one row per bucket, a size
+    # bounded by the number of buckets, so gathering them in one task is safe.
+    everything = Window.partitionBy()
 
-    def share(c: str, total: str) -> Column:
-        return F.when(F.col(total) > 0, F.col(c) / F.col(total)).otherwise(F.lit(0.0))
+    def share(c: str) -> Column:
+        total = F.sum(c).over(everything)
+        return F.when(total > 0, F.col(c) / total).otherwise(F.lit(0.0))
 
-    shares = shared.select(label, "old_count", "new_count", share("old_count", "__old_total").alias("old_share"),
-                           share("new_count", "__new_total").alias("new_share"))
+    shares = counts.select(label, "old_count", "new_count", share("old_count").alias("old_share"),
+                           share("new_count").alias("new_share"))
     shares = shares.withColumn("abs_diff", F.abs(F.col("new_share") - F.col("old_share")))
-    tvd = shares.agg((F.sum("abs_diff") / F.lit(2.0)).alias("tvd"))
-    return (shares.withColumn("__k", F.lit(1)).join(tvd.withColumn("__k", F.lit(1)), "__k")
-            .select(label, "old_count", "new_count", "old_share", "new_share", "abs_diff", "tvd"))
+    return shares.select(label, "old_count", "new_count", "old_share", "new_share", "abs_diff",
+                         (F.sum("abs_diff").over(everything) / F.lit(2.0)).alias("tvd"))
 
 
 def iqr_outliers(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:

@@ -188,14 +188,24 @@ def export_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_errors(errors: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` errors in a fixed order and how many more remain."""
+    """The first ``k`` errors in a fixed order and how many more remain.
+
+    The top rows (a per-partition top-k merged once) and a one-row total are stacked, and the total is
+    spread over the at most ``k + 1`` stacked rows with a window.
+    """
+    from pyspark.sql import Window
+
     order = [F.col("entity").asc(), F.col("record_id").asc_nulls_first(), F.col("field").asc(), F.col("error").asc()]
-    top = errors.orderBy(*order).limit(k)
-    total = errors.agg(F.count(F.lit(1)).alias("__total"))
-    returned = F.least(F.col("__total"), F.lit(k))
-    return (top.withColumn("__k", F.lit(1))
-            .join(total.withColumn("__k", F.lit(1)), "__k")
-            .select("entity", "record_id", "field", "error", (F.col("__total") - returned).cast("bigint").alias("remaining")))
+    top = errors.orderBy(*order).limit(k).withColumn("__total", F.lit(None).cast("bigint"))
+    total = errors.agg(F.count(F.lit(1)).alias("__total")).select(
+        *[F.lit(None).cast("string").alias(c) for c in ("entity", "record_id", "field", "error")], "__total")
+    stacked = top.unionByName(total)
+    everything = Window.partitionBy()
+    n_total = F.max("__total").over(everything)
+    returned = F.count("entity").over(everything)
+    return (stacked.select("entity", "record_id", "field", "error", "__total",
+                           (n_total - returned).cast("bigint").alias("remaining"))
+            .filter(F.col("__total").isNull()).drop("__total"))
 
 
 def first_export_errors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
