@@ -82,7 +82,8 @@ class Publisher:
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark, self.root, self.database = spark, root, database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        location = os.path.join(root, "catalog", f"{database}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, "tables", name)
