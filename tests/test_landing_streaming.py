@@ -161,3 +161,19 @@ def test_batch_landing_reader_keeps_misfits(spark, scratch, entity, schema):
 def test_events_quarantine_law_with_odd_rows(spark, odd):
     feed = spark.read.parquet(f"{odd}/medical_event_feed.parquet")
     assert E.bronze_events(feed, CFG).count() + E.event_quarantine_rows(feed, CFG).count() == feed.count()
+
+
+def test_json_ingest_stream_equals_batch_and_restarts_cleanly(spark, sf001, scratch):
+    from strata.plans.landing import patient_json_ingest
+    from strata.sources.tables import stream_table
+
+    out, ckpt = os.path.join(scratch, "json_out"), os.path.join(scratch, "json_ckpt")
+    for _ in range(2):  # the second run finds nothing new
+        stream = json_patients(stream_table(spark, sf001, "landing_lines"), CFG.salt)
+        (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out)
+    want = patient_json_ingest(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert "ssn" not in got.columns
