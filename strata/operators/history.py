@@ -34,7 +34,7 @@ def scd2(df: DataFrame, key: str, ts: str, tracked: Sequence[str], *, valid_from
     prev = with_neighbours(per_instant, key, "__day", ts, ["__v"], lags=1)
     changes = prev.filter(F.col("__v_lag1").isNull() | ~F.col("__v").eqNullSafe(F.col("__v_lag1")))
     versions = changes.select(key, "__v", F.col(ts).alias(valid_from), "__day")
-    nxt = with_neighbours(versions, key, "__day", valid_from, [valid_from], leads=1)
+    nxt = with_neighbours(versions, key, "__day", valid_from, [valid_from, "__v"], leads=1)
     return nxt.select(key, *[F.col(f"__v.{c}").alias(c) for c in tracked], valid_from,
                       F.col(f"{valid_from}_lead1").alias(valid_to),
                       F.col(f"{valid_from}_lead1").isNull().alias(current))

@@ -75,7 +75,9 @@ def with_neighbours(df: DataFrame, key: str, day: str, tie: str, cols: Sequence[
     for j in range(1, leads + 1):
         for c in cols:
             named[f"{c}_lead{j}"] = F.col(f"__lead{j}.{c}")
-    helper = ["__payload", "__pos", "__from_end", "__before", "__after",
-              *[f"__{kind}{j}" for j in range(1, lags + 1) for kind in ("lag", "in_lag")],
-              *[f"__{kind}{j}" for j in range(1, leads + 1) for kind in ("lead", "in_lead")]]
-    return out.withColumns(named).drop(*[h for h in helper if h in out.columns])
+    # Payload columns are read back from the payload, so the summary branch and the row branch need
+    # the same input columns and Spark can reuse one shuffle of the input for both (it does so when
+    # adaptive execution is off; with it on, the two branches currently shuffle separately).
+    passthrough = [F.col("__payload")[c].alias(c) if c in cols and c not in (key, day, tie) else F.col(c)
+                   for c in df.columns]
+    return out.select(*passthrough, *[v.alias(k) for k, v in named.items()])
