@@ -59,6 +59,7 @@ def test_json_exports(spark):
         '{"patient_id": "PAT_000000002", "sex": "F", "ssn": ""}',
         '{"patient_id": "PAT_000000003", "first_na',
         '{"patient_id": "PAT_000000004", "effective_date": "yesterday"}',
+        '{"patient_id": "PAT_000000005", "zip_code": 12345}',
     ]}
     got = {r["line_no"]: r for r in json_patients(lines_frame(spark, files), CFG.salt).collect()}
     assert got[1]["first_name"] == "Ada" and got[1]["ssn_hash"] is not None and got[1]["_rescued_data"] is None
@@ -66,6 +67,7 @@ def test_json_exports(spark):
     assert got[2]["gender"] is None and got[2]["ssn_hash"] is None and got[2]["_rescued_data"] is None
     assert got[3]["patient_id"] is None and got[3]["_rescued_data"].startswith('{"patient_id": "PAT_000000003"')
     assert got[4]["patient_id"] is None and got[4]["_rescued_data"] is not None
+    assert got[5]["patient_id"] is None and got[5]["_rescued_data"] is not None  # number for a text field
 
 
 def test_csv_export_round_trip(spark, scratch):
