@@ -147,13 +147,13 @@ def _deal(batches: Iterator[pa.RecordBatch], words: int, bands: _Bands) -> Itera
         other = np.array([seen[d] for d in equal_digest])
         yield _batch(_EQUAL, mix(doc.view(np.uint64)), np.zeros(1), doc, other.view(np.uint64), np.zeros(1))
     digest, doc = np.array(list(seen), np.uint64), np.array(list(seen.values()), np.int64)
-    yield _batch(_OPEN_EQUAL, digest, digest, doc, np.zeros(1), np.zeros(1))
+    yield _batch(_OPEN_EQUAL, digest, np.zeros(1), doc, np.zeros(1), np.zeros(1))
     tile, doc = np.concatenate(tiles), np.concatenate(docs)
     first, met = _meet(_TILE, tile, doc)
     yield met
     for begin in range(0, len(first), 1 << 18):
         part = first[begin:begin + (1 << 18)]
-        yield _batch(_OPEN_TILE, tile[part], tile[part], doc[part], np.zeros(1), np.zeros(1))
+        yield _batch(_OPEN_TILE, tile[part], np.zeros(1), doc[part], np.zeros(1), np.zeros(1))
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, rows in waiting.items():
             mine = pa.array(kind == k)
             part = batch.filter(mine)
-            rows.append((part.column("tile").to_numpy().view(np.uint64), part.column("doc").to_numpy(zero_copy_only=False).astype(np.int64)))
+            rows.append((part.column("route").to_numpy().view(np.uint64), part.column("doc").to_numpy(zero_copy_only=False).astype(np.int64)))
         yield batch.filter(pa.array(kind < _OPEN_TILE))
     for k, met in ((_OPEN_TILE, _TILE), (_OPEN_EQUAL, _EQUAL)):
         if waiting[k]:
@@ -214,14 +214,27 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 def _linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(src, dst)`` that are similar enough."""
     wanted = pairs.select("src").union(pairs.select("dst")).distinct()
-    sets = (keep_possible(docs, "id", wanted).mapInArrow(partial(_sets, words=words), "id long, bitmap binary, shingles binary")
-            .join(wanted.withColumnRenamed("src", "id"), "id", "left_semi").checkpoint())
+    sets = (keep_possible(docs, "id", wanted)
+            .mapInArrow(partial(_sets, words=words), "id long, bitmap binary, shingles binary").checkpoint())
     left = sets.toDF("src", "left_bitmap", "left_shingles")
     right = sets.toDF("dst", "right_bitmap", "right_shingles")
     return (pairs.join(left, "src").join(right, "dst")
             .mapInArrow(partial(_compare, percent=percent), "src long, dst long"))
 
 
+def _between_classes(edges: DataFrame, equal: DataFrame, found: DataFrame) -> DataFrame:
+    """The edges with one document standing for all of equal sets; those inside a class are dropped.
+
+    An id with several texts stands for itself only, as its edges may come from any of them.
+    """
+    several = found.filter(F.col("kind") == _DOCUMENT).groupBy(F.col("doc").alias("src")).count().filter("count > 1")
+    stands_for = equal.join(several, "src", "left_anti").groupBy("src").agg(F.min("dst").alias("class"))
+    for end in ("src", "dst"):
+        edges = (edges.join(stands_for.withColumnRenamed("src", end), end, "left")
+                 .withColumn(end, F.coalesce("class", end)).drop("class"))
+    return edges.filter("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
 def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id_column, n_shingles, component_id)``, one row for each row of ``documents``.
 
@@ -236,7 +249,7 @@ def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, i
              .repartition("route").mapInArrow(_gather, _ROWS).checkpoint())
     edges = found.select("kind", F.col("doc").alias("src"), F.col("other").alias("dst"))
     equal = edges.filter(F.col("kind") == _EQUAL).drop("kind")
-    first = edges.filter(F.col("kind") == _TILE).drop("kind").distinct()
+    first = _between_classes(edges.filter(F.col("kind") == _TILE).drop("kind"), equal, found).checkpoint()
     links = equal.union(_linked(docs, first, words, percent)).checkpoint()
     groups = connected_components(links).checkpoint()
 
