@@ -6,7 +6,9 @@ Every function takes the session and the folder that holds the tables and return
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.decontaminate import benchmark_overlap
 from strata.llm.shingle_join import similarity_groups
 from strata.sources.tables import read_table
 
@@ -14,3 +16,10 @@ from strata.sources.tables import read_table
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 % alike."""
     return similarity_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item, and those items."""
+    found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
