@@ -26,14 +26,21 @@ def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
-def keep_possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Rows whose ``key`` may occur in the only column of ``wanted``; others are sure not to."""
+def possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with a column ``possible``: false where ``key`` is sure not to occur in ``wanted``.
+
+    ``wanted`` has one column. A NULL key is not possible.
+    """
     marks = _marks(wanted.select(_slot(F.col(wanted.columns[0])).alias("slot")))
     marks = marks.select(F.col("word").alias("__word"), F.col("bits").alias("__bits"))
-    marked = rows.withColumn("__slot", _slot(F.col(key)))
-    joined = marked.join(F.broadcast(marks), F.shiftright("__slot", 6) == F.col("__word"))
-    return (joined.filter(F.expr("(shiftright(__bits, cast(__slot & 63 as int)) & 1) = 1"))
-            .select(*(F.col(f"`{c}`") for c in rows.columns)))
+    joined = rows.withColumn("__slot", _slot(F.col(key))).join(F.broadcast(marks), F.shiftright("__slot", 6) == F.col("__word"), "left")
+    found = F.expr("coalesce((shiftright(__bits, cast(__slot & 63 as int)) & 1) = 1, false)") & F.col(key).isNotNull()
+    return joined.select(*(F.col(f"`{c}`") for c in rows.columns), found.alias("possible"))
+
+
+def keep_possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may occur in the only column of ``wanted``; others are sure not to."""
+    return possible(rows, key, wanted).filter("possible").drop("possible")
 
 
 def bit_array(hashes: DataFrame) -> np.ndarray:
