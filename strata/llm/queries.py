@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontaminate import benchmark_overlap
+from strata.llm.language_model import score_texts
+from strata.llm.repeats import remove_repeats
 from strata.llm.shingle_join import similarity_groups
 from strata.sources.tables import read_table
 
@@ -23,3 +25,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"), length=100, digest=True)
+    return left.withColumnRenamed("kept", "kept_sha256")
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by a bigram model of four fifths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 5 = 1")

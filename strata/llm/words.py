@@ -43,13 +43,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`mix`."""
+    h = (h ^ (h >> _SHIFT)) * np.uint64(pow(int(_MUL2), -1, 1 << 64))
+    h = (h ^ (h >> _SHIFT)) * np.uint64(pow(int(_MUL), -1, 1 << 64))
+    return h ^ (h >> _SHIFT)
+
+
+def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded bytes, so that memory doesn't follow the batch size."""
     for batch in batches:
         _, at = text_bytes(batch.column(batch.schema.get_field_index(text)))
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(at, at[begin] + CHUNK_BYTES, "right")) - 1
+            end = int(np.searchsorted(at, at[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), begin + CHUNK_DOCS, batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
