@@ -89,7 +89,7 @@ def _blocks(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     start = np.flatnonzero(new)
     running = np.concatenate([[0], np.cumsum(valid)])
     size = np.diff(np.append(running[start], running[-1]))
-    sums = np.concatenate([[0], np.cumsum(short * _UP[:len(short)], dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(short * _UP[:len(short)], dtype=np.uint64)])
     end = start + size + length - _SHORT
     content = (sums[end] - sums[start]) * _DOWN[start]
     return mix(short[chosen[start]]), mix(content + mix(size.astype(np.uint64))), start, size
