@@ -1,20 +1,21 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles, and its groups.
 
 Every pair of documents whose sets of distinct word shingles have a Jaccard similarity of at least
-``percent`` is linked; no pair is missed and none is compared twice in the usual case.
-
-1. *Size-banded tiles.* Two similar sets have sizes within ``percent`` of each other, so they lie in
-   the same or in adjacent size bands. For each of its two bands a document's shingles are dealt by
-   hash into a few more buckets than two linked sets of the band can have differing shingles. At
-   least one bucket is then equal in both, and documents meet in the tile of that band, bucket and
-   content. A common passage alone doesn't bring documents together, as the rest of the bucket differs.
-2. *Bitmaps.* A document that meets others is compared with the smallest id of the tile. Set bits of
-   one hashed bitmap that the other lacks bound the overlap from above; most pairs stop there.
-3. *Exact intersection* of the sorted shingle arrays decides the others.
-4. Tiles whose documents are not yet in one group are compared pair by pair, across groups only.
-
-Equal sets are joined by a digest and never enter the tiles twice from one task, and each task sends
-one document for each tile, so that thousands of copies make no hot key.
+``percent`` is linked, and documents that links connect form a group.
+
+1. *Candidates.* Two similar sets have sizes within ``percent`` of each other, so they lie in the same
+   or in adjacent size bands. For each of its two bands a document's shingles are dealt by hash into a
+   few more buckets than two linked sets of the band can have differing shingles. At least one bucket
+   is then equal in both, and documents that have an equal bucket become candidates of one cell. A
+   common passage alone makes no candidates, as the rest of the bucket differs.
+2. *Tiles.* The documents of a cell are ordered by size and cut into blocks. Two blocks are a tile,
+   which one task compares; tiles whose sizes are too far apart are skipped.
+3. *Bitmaps.* In a tile, bits of one hashed bitmap that the other lacks bound the overlap from above.
+4. *Exact intersection* of the sorted shingle arrays decides where the bound leaves a link possible.
+
+Equal sets are joined by a digest, and one of them stands for all. Blocks are first compared with
+themselves and the first of their cell; further tiles are needed only where that leaves several groups,
+so a large group of near copies takes work in proportion to its documents.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.prefilter import keep_possible
@@ -129,7 +130,7 @@ def _deal(batches: Iterator[pa.RecordBatch], words: int, bands: _Bands) -> Itera
         doc = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         spread = mix(doc.view(np.uint64) + np.arange(len(doc), dtype=np.uint64))
         yield _batch(_DOCUMENT, spread, np.zeros(1), ids, np.zeros(1), sizes)
-        sums = np.concatenate([[0], np.cumsum(mix(values), dtype=np.uint64)]).astype(np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
         digests = mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)).tolist()
         known = np.asarray(ids.is_valid()) & (sizes > 0)
         new = np.zeros(len(doc), bool)
@@ -172,16 +173,11 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Sorted shingle arrays with a bitmap of fixed size, both as bytes."""
+    """Sorted shingle arrays as bytes."""
     for part in pieces(batches):
         values, at = shingle_sets(part.column("text"), words)
-        rows = np.repeat(np.arange(part.num_rows), np.diff(at))
-        bits = np.zeros((part.num_rows, _BITMAP_BITS), bool)
-        bits[rows, (values % np.uint64(_BITMAP_BITS)).astype(np.int64)] = True
-        maps = np.packbits(bits, axis=1)
-        yield pa.record_batch([part.column("id"), pa.array([m.tobytes() for m in maps], pa.binary()),
-                               pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
-                              names=["id", "bitmap", "shingles"])
+        yield pa.record_batch([part.column("id"), pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
+                              names=["id", "shingles"])
 
 
 def overlap_at_least(percent: int, overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -189,84 +185,125 @@ def overlap_at_least(percent: int, overlap: np.ndarray, sizes: np.ndarray) -> np
     return 100 * overlap >= percent * (sizes - overlap)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs that are similar enough: first by bitmaps, then by exact intersection."""
-    for whole in batches:
-        for begin in range(0, whole.num_rows, 1024):
-            batch = whole.slice(begin, 1024)
-            left, right = (batch.column(c).to_pylist() for c in ("left_shingles", "right_shingles"))
-            n, m = (np.array([len(x) // 8 for x in side]) for side in (left, right))
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                    for c in ("left_bitmap", "right_bitmap"))
-            bound = np.minimum(n - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
-                               m - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
-            maybe = np.flatnonzero(overlap_at_least(percent, bound, n + m))
-            if not len(maybe):
-                continue
-            keys = np.sort(np.concatenate([np.frombuffer(x[r], np.uint64) | np.uint64(i) << _ROW_SHIFT
-                                           for x in (left, right) for i, r in enumerate(maybe)]))
-            both = keys[1:][keys[1:] == keys[:-1]] >> _ROW_SHIFT
-            overlap = np.bincount(both.astype(np.int64), minlength=len(maybe))
-            linked = maybe[overlap_at_least(percent, overlap, (n + m)[maybe])]
-            yield batch.select(["src", "dst"]).take(pa.array(linked))
-
-
-def _linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(src, dst)`` that are similar enough."""
-    wanted = pairs.select("src").union(pairs.select("dst")).distinct()
-    sets = (keep_possible(docs, "id", wanted)
-            .mapInArrow(partial(_sets, words=words), "id long, bitmap binary, shingles binary").checkpoint())
-    left = sets.toDF("src", "left_bitmap", "left_shingles")
-    right = sets.toDF("dst", "right_bitmap", "right_shingles")
-    return (pairs.join(left, "src").join(right, "dst")
-            .mapInArrow(partial(_compare, percent=percent), "src long, dst long"))
+def _possible_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For all pairs, whether their bitmaps leave a link possible."""
+    bits = np.zeros((len(sets), _BITMAP_BITS), bool)
+    bits[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) % np.uint64(_BITMAP_BITS)).astype(np.int64)] = True
+    maps = np.packbits(bits, axis=1).view(np.uint64)
+    missing = np.zeros((len(sets), len(sets)), np.int32)
+    for column in maps.T:
+        missing += np.bitwise_count(column[:, None] & ~column)
+    bound = np.minimum(sizes[:, None] - missing, sizes - missing.T)
+    return overlap_at_least(percent, bound, sizes[:, None] + sizes)
+
+
+def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """The sizes of all pairs' intersections, from the sorted shingles of all sets together."""
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    ordered = values[order]
+    column = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+    shared = np.flatnonzero(np.bincount(column)[column] > 1)
+    row, column = np.repeat(np.arange(len(sets)), sizes)[order[shared]], column[shared]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, len(row), 1 << 15):
+        some = slice(begin, begin + (1 << 15))
+        _, place = np.unique(column[some], return_inverse=True)
+        has = np.zeros((len(sets), place.max() + 1), np.float32)
+        has[row[some], place] = 1
+        total += has @ has.T
+        # A shingle that goes on in the next part also meets the sets seen here.
+        if some.stop < len(row) and column[some.stop] == column[some.stop - 1]:
+            mine, rest = row[some][column[some] == column[some.stop]], row[some.stop:][column[some.stop:] == column[some.stop]]
+            total[np.ix_(mine, rest)] += 1
+            total[np.ix_(rest, mine)] += 1
+    return total.astype(np.int64)
+
+
+def _tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected in a tile, one fewer than documents at most."""
+    sizes = np.array([len(x) for x in sets])
+    if not np.triu(_possible_links(sets, sizes, percent), 1).any():
+        return []
+    linked = overlap_at_least(percent, _overlaps(sets, sizes), sizes[:, None] + sizes)
+    links, left = [], np.ones(len(sets), bool)
+    while left.any():
+        reached = [int(np.argmax(left))]
+        left[reached[0]] = False
+        for i in reached:
+            for j in np.flatnonzero(linked[i] & left).tolist():
+                left[j] = False
+                reached.append(j)
+                links.append((int(ids[i]), int(ids[j])))
+    return links
 
 
-def _between_classes(edges: DataFrame, equal: DataFrame, found: DataFrame) -> DataFrame:
-    """The edges with one document standing for all of equal sets; those inside a class are dropped.
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The links of all tiles of a partition, whose rows come ordered by tile."""
+    def told(rows: list[tuple]) -> pa.RecordBatch:
+        links = _tile_links(np.array([r[1] for r in rows]), [np.frombuffer(r[2], np.uint64) for r in rows], percent)
+        return pa.record_batch([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["src", "dst"])
 
-    An id with several texts stands for itself only, as its edges may come from any of them.
-    """
-    several = found.filter(F.col("kind") == _DOCUMENT).groupBy(F.col("doc").alias("src")).count().filter("count > 1")
-    stands_for = equal.join(several, "src", "left_anti").groupBy("src").agg(F.min("dst").alias("class"))
-    for end in ("src", "dst"):
-        edges = (edges.join(stands_for.withColumnRenamed("src", end), end, "left")
-                 .withColumn(end, F.coalesce("class", end)).drop("class"))
-    return edges.filter("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    rows: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("tile", "id", "shingles")), strict=True):
+            if rows and rows[0][0] != row[0]:
+                yield told(rows)
+                rows = []
+            rows.append(row)
+    if rows:
+        yield told(rows)
+
+
+def _links(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within ``tiles``, which have ``cell, a, b``: the numbers of two blocks, or of one twice."""
+    named = tiles.withColumn("tile", F.struct("cell", "a", "b"))
+    ends = named.select("cell", "tile", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    return (ends.join(blocks.select("cell", "block", "id"), ["cell", "block"]).join(sets, "id")
+            .select(F.concat_ws(" ", "tile.cell", "tile.a", "tile.b").alias("tile"), "id", "shingles")
+            .repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(partial(_compare, percent=percent), "src long, dst long"))
 
 
-def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, block: int = 256, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id_column, n_shingles, component_id)``, one row for each row of ``documents``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included. A NULL or empty
     text has no shingles and no links. Rows of one id count as one document with several texts. A row
     without an id has its ``n_shingles`` and a NULL ``component_id``. Other columns are ignored.
+    ``block`` is the number of documents that a tile has on either side.
     """
     checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     bands = _Bands(percent)
     found = (docs.mapInArrow(partial(_deal, words=words, bands=bands), _ROWS)
              .repartition("route").mapInArrow(_gather, _ROWS).checkpoint())
-    edges = found.select("kind", F.col("doc").alias("src"), F.col("other").alias("dst"))
+    edges = found.filter(F.col("kind") != _DOCUMENT).select("kind", F.col("doc").alias("src"), F.col("other").alias("dst"))
     equal = edges.filter(F.col("kind") == _EQUAL).drop("kind")
-    first = _between_classes(edges.filter(F.col("kind") == _TILE).drop("kind"), equal, found).checkpoint()
-    links = equal.union(_linked(docs, first, words, percent)).checkpoint()
+    own = found.filter((F.col("kind") == _DOCUMENT) & F.col("doc").isNotNull()).groupBy(F.col("doc").alias("id")).agg(F.max("size").alias("size"), F.count("*").alias("texts"))
+    # An id with several texts never lets another document stand for it.
+    spoken_for = equal.select(F.col("src").alias("id")).join(own.filter("texts > 1"), "id", "left_anti").distinct()
+    cells = connected_components(edges.drop("kind").distinct()).withColumnRenamed("component", "cell")
+    members = cells.join(spoken_for, "id", "left_anti").join(own, "id")
+    by_size = Window.partitionBy("cell").orderBy("size", "id")
+    blocks = (members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / block)).select("cell", "block", "id", "size").checkpoint())
+    sets = keep_possible(docs, "id", blocks.select("id")).mapInArrow(partial(_sets, words=words), "id long, shingles binary").checkpoint()
+
+    ranges = blocks.groupBy("cell", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count("*").alias("n"))
+    first = ranges.filter("n > 1 OR block > 0").select("cell", F.explode(F.array_distinct(F.array(F.lit(0).cast("long"), "block"))).alias("a"), F.col("block").alias("b"))
+    links = equal.union(_links(first, blocks, sets, percent)).checkpoint()
     groups = connected_components(links).checkpoint()
 
-    met = found.filter(F.col("kind") == _TILE)
-    members = (met.select("tile", F.col("doc").alias("id")).union(met.select("tile", F.col("other").alias("id"))).distinct()
-               .join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    open_tiles = (members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .filter("low < high").select("tile"))
-    rest = members.join(open_tiles, "tile").checkpoint()
-    across = (rest.alias("a").join(rest.alias("b"), "tile").filter("a.id > b.id AND a.component != b.component")
-              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct()
-              .join(first, ["src", "dst"], "left_anti").checkpoint())
-    if not across.isEmpty():
-        more = _linked(docs, across, words, percent).checkpoint()
-        if not more.isEmpty():
-            groups = connected_components(links.union(more))
-
-    own = found.filter(F.col("kind") == _DOCUMENT).select(F.col("doc").alias("id"), F.col("size").alias("n_shingles"))
-    return (own.join(groups, "id", "left")
+    large = blocks.join(blocks.filter("block > 1").select("cell").distinct(), "cell", "left_semi")
+    grouped = (large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).groupBy("cell", "block")
+               .agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("component").alias("least"), F.max("component").alias("most")))
+    rest = (grouped.alias("x").join(grouped.alias("y"), "cell").filter("x.block > 0 AND y.block > x.block")
+            .filter(F.col("x.high") * 100 >= F.col("y.low") * percent)
+            .filter("NOT (x.least = x.most AND y.least = y.most AND x.least = y.least)")
+            .select("cell", F.col("x.block").alias("a"), F.col("y.block").alias("b")).checkpoint())
+    if not rest.isEmpty():
+        groups = connected_components(links.union(_links(rest, blocks, sets, percent)))
+
+    rows = found.filter(F.col("kind") == _DOCUMENT).select(F.col("doc").alias("id"), F.col("size").alias("n_shingles"))
+    return (rows.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))
