@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontaminate import benchmark_overlap
+from strata.llm.language_id import identify_languages, learn_prototypes
 from strata.llm.language_model import score_texts
+from strata.llm.lines import clean_lines
+from strata.llm.mixing import mix_sources
 from strata.llm.repeats import remove_repeats
+from strata.llm.secrets import PATTERNS, count_kind, find_secrets, spans_text
 from strata.llm.shingle_join import similarity_groups
+from strata.llm.token_counts import count_line_tokens
 from strata.sources.tables import read_table
 
 
@@ -36,3 +41,34 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document by a bigram model of four fifths of them."""
     return score_texts(read_table(spark, data_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 5 = 1")
+
+
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats of each document, and whether enough of its lines are text."""
+    return clean_lines(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys, digests and random tokens in each document."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *(count_kind("spans", kind).alias(f"n_{kind}") for kind in PATTERNS),
+                        F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times all documents takes of each, by source weight."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    found = identify_languages(docs, learn_prototypes(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return count_line_tokens(read_table(spark, data_dir, "documents"))
