@@ -1,2 +1,76 @@
-"""Prepares the documents of a data folder as language-model training text, stage by stage."""
-STAGES = []
+"""Prepares the documents of a data folder as language-model training text, stage by stage.
+
+Each stage takes all documents that the one before kept and returns the columns of ``documents``; the
+last adds how often the mix takes each document. Between stages the documents are written as Parquet,
+so a lost executor repeats part of one stage only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from strata.llm.decontaminate import benchmark_overlap
+from strata.llm.language_id import keep_identified, learn_prototypes
+from strata.llm.mixing import mix_sources
+from strata.llm.personal_data import learn_field, redact
+from strata.llm.prefilter import possible, without
+from strata.llm.shingle_join import similarity_groups
+from strata.session import work_dir
+from strata.sources.tables import read_table
+
+
+def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents in which no language is found: those without any letter."""
+    return keep_identified(docs, learn_prototypes(docs))
+
+
+def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps the document of smallest id of each group of near copies (five words, 80 %).
+
+    Of rows with one id the longest text stays. A row without an id has no group and stays.
+    """
+    several = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not several.isEmpty():
+        told = possible(docs, "doc_id", several)
+        longest = Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), "text")
+        one = told.filter("possible").withColumn("__place", F.row_number().over(longest)).filter("__place = 1").drop("__place")
+        docs = told.filter("not possible").union(one).drop("possible")
+    groups = similarity_groups(docs, words=5, percent=80)
+    return without(docs, "doc_id", groups.filter("component_id != doc_id").select("doc_id"))
+
+
+def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that repeat ten consecutive words of a benchmark item."""
+    found = benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    return without(docs, "doc_id", found.filter("n_hit > 0 AND doc_id IS NOT NULL").select("doc_id"))
+
+
+def redacted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replaces personal data in the texts by its kind."""
+    return redact(docs, learn_field(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Adds ``copies``, how often the mix takes a document; those that it doesn't take go."""
+    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
+    return docs.join(taken, "doc_id")
+
+
+STAGES = [
+    ("language identification", identified),
+    ("near copies", deduplicated),
+    ("benchmark decontamination", decontaminated),
+    ("personal data", redacted),
+    ("source mixing", mixed),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of ``data_dir`` after all stages; each stage's result is kept in the shared folder."""
+    docs, folder = read_table(spark, data_dir, "documents"), work_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        path = f"{folder}/stage-{number}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

@@ -15,6 +15,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,3 +138,17 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray],
     kind = documents.schema[id_column].dataType.simpleString()
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .mapInArrow(partial(_predict, prototypes=prototypes), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column))
+
+
+def _keep(batches: Iterator[pa.RecordBatch], prototypes: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for part in pieces(batches):
+        told = next(_predict(iter([part.select(["text"])]), prototypes))
+        known = pc.not_equal(told.column("lang_pred"), UNKNOWN)
+        at = part.schema.get_field_index("lang")
+        filled = pc.if_else(known, pc.coalesce(part.column("lang"), told.column("lang_pred").cast(part.schema.field(at).type)), part.column("lang"))
+        yield part.set_column(at, part.schema.field(at), filled).filter(known)
+
+
+def keep_identified(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``documents`` whose text has a language; a NULL ``lang`` is filled in."""
+    return documents.mapInArrow(partial(_keep, prototypes=prototypes), documents.schema)

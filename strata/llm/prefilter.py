@@ -43,6 +43,16 @@ def keep_possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return possible(rows, key, wanted).filter("possible").drop("possible")
 
 
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the only column of ``dropped``.
+
+    Most rows are sure not to be in it and stay where they are; only the others are shuffled.
+    """
+    told = possible(rows, key, dropped)
+    doubtful = told.filter("possible").join(dropped.toDF(key), key, "left_anti").select(told.columns)
+    return told.filter("not possible").union(doubtful).drop("possible")
+
+
 def bit_array(hashes: DataFrame) -> np.ndarray:
     """A boolean array of ``BITS`` slots, marked by the low bits of the only column of 64-bit hashes."""
     slots = hashes.select(F.col(hashes.columns[0]).bitwiseAND(F.lit(BITS - 1)).alias("slot"))

@@ -13,6 +13,7 @@ from strata.llm.language_id import identify_languages, learn_prototypes
 from strata.llm.language_model import score_texts
 from strata.llm.lines import clean_lines
 from strata.llm.mixing import mix_sources
+from strata.llm.personal_data import LABELS, find_personal_data, learn_field
 from strata.llm.repeats import remove_repeats
 from strata.llm.secrets import PATTERNS, count_kind, find_secrets, spans_text
 from strata.llm.shingle_join import similarity_groups
@@ -72,3 +73,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return count_line_tokens(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document, repeated mentions included."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, learn_field(docs)).withColumn("known", F.filter("spans", lambda s: s["known"]))
+    return found.select("doc_id", *(count_kind("known", kind).alias(f"n_{kind}") for kind in LABELS[1:]),
+                        F.sha2(spans_text(F.col("known")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
