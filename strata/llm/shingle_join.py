@@ -36,25 +36,25 @@ from strata.session import checkpoint_root
 _DOCUMENT, _TILE, _EQUAL, _OPEN_TILE, _OPEN_EQUAL = range(5)
 _ROWS = "kind int, route long, tile long, doc long, other long, size long"
 _BITMAP_BITS = 2048
-_ROW_SHIFT = np.uint64(52)
-_LOW = np.uint64((1 << 52) - 1)
+_ROW_SHIFT = np.uint64(48)
+_LOW = np.uint64((1 << 48) - 1)
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct shingles as sorted 52-bit hashes, and the row offsets of the result.
+    """Each row's distinct shingles as sorted 48-bit hashes, and the row offsets of the result.
 
     A text of fewer words than ``words`` has one shingle, its whole word sequence; a text without
     words has none. Takes at most 4096 rows.
     """
     hashes, at = word_hashes(column)
     shingles, shingles_at = ngrams(hashes, at, words)
-    keys = [np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(shingles_at)) << _ROW_SHIFT | shingles >> np.uint64(12)]
+    keys = [np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(shingles_at)) << _ROW_SHIFT | shingles >> np.uint64(16)]
     for n in range(1, words):
         rows = np.flatnonzero(np.diff(at) == n)
         if len(rows):
             own = np.concatenate([hashes[at[r]:at[r] + n] for r in rows])
             whole, _ = ngrams(own, np.arange(0, n * len(rows) + 1, n), n)
-            keys.append(rows.astype(np.uint64) << _ROW_SHIFT | whole >> np.uint64(12))
+            keys.append(rows.astype(np.uint64) << _ROW_SHIFT | whole >> np.uint64(16))
     keys = np.unique(np.concatenate(keys))
     rows_at = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << _ROW_SHIFT)
     return keys & _LOW, rows_at
@@ -172,11 +172,22 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _meet(met, np.concatenate([t for t, _ in waiting[k]]), np.concatenate([d for _, d in waiting[k]]))[1]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """48-bit numbers in six bytes each."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Sorted shingle arrays as bytes."""
     for part in pieces(batches):
         values, at = shingle_sets(part.column("text"), words)
-        yield pa.record_batch([part.column("id"), pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
+        yield pa.record_batch([part.column("id"), pa.array([_packed(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())],
                               names=["id", "shingles"])
 
 
@@ -241,7 +252,7 @@ def _tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The links of all tiles of a partition, whose rows come ordered by tile."""
     def told(rows: list[tuple]) -> pa.RecordBatch:
-        links = _tile_links(np.array([r[1] for r in rows]), [np.frombuffer(r[2], np.uint64) for r in rows], percent)
+        links = _tile_links(np.array([r[1] for r in rows]), [_unpacked(r[2]) for r in rows], percent)
         return pa.record_batch([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["src", "dst"])
 
     rows: list[tuple] = []
@@ -259,7 +270,8 @@ def _links(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -
     """Links within ``tiles``, which have ``cell, a, b``: the numbers of two blocks, or of one twice."""
     named = tiles.withColumn("tile", F.struct("cell", "a", "b"))
     ends = named.select("cell", "tile", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    return (ends.join(blocks.select("cell", "block", "id"), ["cell", "block"]).join(sets, "id")
+    placed = ends.join(blocks.select("cell", "block", "id"), ["cell", "block"])
+    return (placed.join(keep_possible(sets, "id", placed.select("id")), "id")
             .select(F.concat_ws(" ", "tile.cell", "tile.a", "tile.b").alias("tile"), "id", "shingles")
             .repartition("tile").sortWithinPartitions("tile")
             .mapInArrow(partial(_compare, percent=percent), "src long, dst long"))
