@@ -21,7 +21,7 @@ DEFAULT_SALT = "PATIENT_SALT_2024"
 PIPELINE_VERSION = "v1.0"
 
 # Landing files taken per micro-batch, by deployment environment.
-MAX_FILES_PER_TRIGGER = {"dev": 50, "staging": 100, "prod": 200}
+MAX_FILES_PER_TRIGGER = {"dev": 50, "staging": 100, "prod": 100}
 
 
 def as_utc(value: dt.datetime | str | None) -> dt.datetime:

@@ -36,7 +36,7 @@ def good_id(c: ColumnOrName, min_length: int = 5) -> Column:
     return passes(c.isNotNull() & (F.length(c) >= min_length))
 
 
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:

@@ -157,9 +157,11 @@ def check_resolved(resolved: DataFrame) -> DataFrame:
 
 def enrich_relationships(records: DataFrame, links: DataFrame, cfg: RunConfig) -> DataFrame:
     """First-degree link neighbourhood of every record (isolated records kept, dangling links ignored)."""
-    targets = records.select(F.col("identity_resolution_id").alias("target_identity_resolution_id"),
-                             F.col("confidence_score").alias("__tconf"),
-                             F.col("identity_resolution_type").alias("__ttype"))
+    # Two survivors may share an id; a link leads to the more confident one.
+    targets = (records.groupBy(F.col("identity_resolution_id").alias("target_identity_resolution_id"))
+               .agg(F.max(F.struct("confidence_score", "identity_resolution_type")).alias("__t"))
+               .select("target_identity_resolution_id", F.col("__t.confidence_score").alias("__tconf"),
+                       F.col("__t.identity_resolution_type").alias("__ttype")))
     neighbours = (links.select("source_identity_resolution_id", "target_identity_resolution_id")
                   .join(targets, "target_identity_resolution_id")
                   .groupBy(F.col("source_identity_resolution_id").alias("identity_resolution_id"))
@@ -190,9 +192,11 @@ def identity_metric_rows(enriched: DataFrame) -> DataFrame:
     conf = F.col("confidence_score")
     outcome = F.when(F.col("data_clinical_outcome_score").isNull(), F.lit(0.0)) \
         .otherwise(F.col("data_clinical_outcome_score").try_cast("double"))
+    # Hours since the epoch are the same in every session time zone.
+    hours = F.floor(F.unix_micros("effective_from") / F.lit(3_600_000_000))
     g = enriched.groupBy("entity_type", "identity_resolution_type",
-                         F.to_date("effective_from").alias("date_partition"),
-                         F.hour("effective_from").cast("int").alias("hour_partition")).agg(
+                         F.date_from_unix_date(F.floor(hours / 24).cast("int")).alias("date_partition"),
+                         F.pmod(hours, F.lit(24)).cast("int").alias("hour_partition")).agg(
         F.count(F.lit(1)).alias("total_identity_resolutions"),
         F.countDistinct("entity_id").alias("unique_entities"),
         F.avg(conf).alias("avg_confidence"), F.max(conf).alias("max_confidence"), F.min(conf).alias("min_confidence"),
@@ -392,7 +396,7 @@ def link_quality(links: DataFrame, records: DataFrame) -> DataFrame:
     known = records.select(F.col("identity_resolution_id").alias("target_identity_resolution_id")).distinct() \
         .withColumn("__known", F.lit(True))
     pair_counts = (links.groupBy("source_identity_resolution_id", "target_identity_resolution_id")
-                   .agg(F.count(F.lit(1)).alias("__copies")))
+                   .agg(F.min("link_id").alias("__first")))
     flagged = (links.join(known, "target_identity_resolution_id", "left")
                .join(pair_counts, ["source_identity_resolution_id", "target_identity_resolution_id"], "left"))
     target = F.col("target_identity_resolution_id")
@@ -401,7 +405,7 @@ def link_quality(links: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(target.isNull()).cast("bigint").alias("null_targets"),
         F.count_if(passes(target == F.col("source_identity_resolution_id"))).cast("bigint").alias("self_links"),
         F.count_if(target.isNotNull() & F.col("__known").isNull()).cast("bigint").alias("dangling_targets"),
-        F.count_if(target.isNotNull() & (F.col("__copies") > 1)).cast("bigint").alias("repeated_pair_links"),
+        F.count_if(target.isNotNull() & (F.col("link_id") > F.col("__first"))).cast("bigint").alias("repeated_pair_links"),
         F.countDistinct("source_identity_resolution_id").cast("bigint").alias("sources"))
 
 

@@ -117,10 +117,10 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_rows": read_table(spark, data_dir, CLAIM_FEED).agg(F.count(F.lit(1)).alias("claim_rows")),
         "event_rows": read_table(spark, data_dir, MEDICAL_EVENT_FEED).agg(F.count(F.lit(1)).alias("event_rows")),
     })
-    per_patient = F.when(F.col("patients") > 0, F.lit(1.0) / F.col("patients"))
+    patients = F.when(F.col("patients") > 0, F.col("patients"))
     return row.select("patients", "patient_rows", "claim_rows", "event_rows",
-                      (F.col("claim_rows") * per_patient).alias("claims_per_patient"),
-                      (F.col("event_rows") * per_patient).alias("events_per_patient"))
+                      (F.col("claim_rows") / patients).alias("claims_per_patient"),
+                      (F.col("event_rows") / patients).alias("events_per_patient"))
 
 
 def source_staleness_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Small cases in which results depended on something that must not matter."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from strata.functions.columns import strict_date
+from strata.plans.identity import link_quality
+from strata.sources.landing import parse_json_lines
+
+
+def test_date_with_line_break_is_no_date(spark):
+    rows = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",)], "d string").select(strict_date(F.col("d")).isNull()).collect()
+    assert [r[0] for r in rows] == [False, True]
+
+
+def test_lines_that_are_not_one_json_object_are_rescued(spark):
+    lines = ['{"patient_id": "P1"}', '{"patient_id": "P2"}{"patient_id": "P3"}', "{'patient_id': 'P4'}", '["P5"]']
+    df = spark.createDataFrame([("ehr_exports/a.json", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.line_no: (r.patient_id, r._rescued_data) for r in parse_json_lines(df).collect()}
+    assert found == {0: ("P1", None), 1: (None, lines[1]), 2: (None, lines[2]), 3: (None, lines[3])}
+
+
+def test_only_later_links_of_a_pair_are_repeats(spark):
+    links = spark.createDataFrame([(1, "a", "b", "t"), (2, "a", "b", "t"), (3, "a", "c", "t")],
+                                  "link_id long, source_identity_resolution_id string, target_identity_resolution_id string, relationship_type string")
+    records = spark.createDataFrame([("a",), ("b",)], "identity_resolution_id string")
+    assert link_quality(links, records).first().repeated_pair_links == 1
