@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.prefilter import bit_array, marked
-from strata.llm.words import mix, ngrams, pieces, word_hashes
+from strata.llm.words import mix, pieces, word_hashes
 from strata.session import checkpoint_root
 
 
