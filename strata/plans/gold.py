@@ -51,26 +51,24 @@ def events_fact(silver_events: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def write_fact(df: DataFrame, path: str, year_col: str, month_col: str) -> None:
-    """Lay a fact out by year and month, clustered by patient inside each partition.
+    """Lay a fact out by year and month, sorted by patient inside each file.
 
-    Rows are shuffled once by the partition columns so that each output partition is written by one
-    task (few, large files); within it they are sorted by patient for locality of patient lookups.
+    Rebalancing brings a month together, but adaptive execution splits one that is larger than the
+    advisory partition size, so that no month has to pass through one task.
     """
-    (df.repartition(year_col, month_col).sortWithinPartitions("patient_id")
+    (df.hint("rebalance", year_col, month_col).sortWithinPartitions(year_col, month_col, "patient_id")
      .write.mode("overwrite").partitionBy(year_col, month_col).parquet(path))
 
 
 def publish_checks(dimension: DataFrame, claims: DataFrame, events: DataFrame, rescued_rows: DataFrame) -> DataFrame:
     """One row per fail-level gold check: ``check, violations, passed``."""
-    current = dimension.filter(F.col("is_current"))
+    ill_timed = F.col("effective_from").isNull() | F.coalesce(F.col("effective_to") <= F.col("effective_from"), F.lit(False))
+    patients = dimension.agg(
+        (F.count_if("is_current") - F.countDistinct(F.when(F.col("is_current"), F.col("patient_id")))).alias("current_patient_unique"),
+        F.count_if(ill_timed).alias("interval_valid"),
+        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("bigint").alias("patients_present"))
     parts = [
-        current.agg((F.count(F.lit(1)) - F.countDistinct("patient_id")).alias("v"))
-        .select(F.lit("current_patient_unique").alias("check"), "v"),
-        dimension.agg(F.count_if(F.col("effective_from").isNull()
-                                 | F.coalesce(F.col("effective_to") <= F.col("effective_from"), F.lit(False))).alias("v"))
-        .select(F.lit("interval_valid").alias("check"), "v"),
-        dimension.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("v"))
-        .select(F.lit("patients_present").alias("check"), "v"),
+        patients.unpivot([], ["current_patient_unique", "interval_valid", "patients_present"], "check", "v"),
         claims.agg((F.count(F.lit(1)) - F.countDistinct("claim_id")).alias("v"))
         .select(F.lit("claims_unique").alias("check"), "v"),
         events.agg((F.count(F.lit(1)) - F.countDistinct("event_id")).alias("v"))

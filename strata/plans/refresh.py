@@ -3,25 +3,29 @@ metric tables, gated by the fail rules.
 
 * **Bronze** is incremental: one triggered stream per landing feed takes every unseen input file and
   stops; its checkpoint makes a restart resume without repeating or losing rows, and a run with no new
-  landing data adds nothing.
-* **Silver, gold, identity and metrics** are rebuilt in batch from the bronze tables each run
-  (overwrite), so a rerun over unchanged bronze reproduces the same tables.
-* **Gates**: the resolved-identity fail rules and the gold publish checks run before the gold and
-  identity tables are written; a failure raises :class:`~strata.operators.rules.RuleViolation` and
-  nothing of that layer is published.
-
-Every table is written as Parquet under ``<root>/tables/<name>`` and registered in the session catalog
-with a comment and layer properties.
+  landing data adds nothing. The streams append; their output is the bronze table, and is not copied.
+* **Silver, gold, identity and metrics** are rebuilt in batch from the bronze tables each run, so a
+  rerun over unchanged bronze reproduces the same tables.
+* **Gates**: gold and resolved identities are written once, to a new version folder. The fail rules
+  check what was written, and only then do the published names move to it. A failure raises
+  :class:`~strata.operators.rules.RuleViolation` and leaves every published gold and identity table as it was.
+* **Rule counts** of every layer, warn rules included, are published as ``rule_counts``.
+
+Silver and metric tables are Parquet tables under ``<root>/tables/<name>``; the others are views over the
+files described above. All are registered in the session catalog with a comment and layer properties.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
+from strata.operators.rules import rule_report
 from strata.plans import claims, events, gold, identity, patients
 from strata.session import work_dir
 from strata.sources.tables import (
@@ -30,10 +34,14 @@ from strata.sources.tables import (
     IDENTITY_RECORDS,
     MEDICAL_EVENT_FEED,
     PATIENT_FEED,
+    path_exists,
     read_table,
     stream_table,
 )
-from strata.streaming.ingest import read_output, route_stream
+from strata.streaming.ingest import BATCH_ID, drain, entity_outputs, ingest_landing, read_output, route_stream
+
+# Landing entity -> the table that holds its rows when they don't come as files.
+FEEDS = {"patients": PATIENT_FEED, "claims": CLAIM_FEED, "medical_events": MEDICAL_EVENT_FEED}
 
 # Published table -> (layer, comment).
 TABLES = {
@@ -57,6 +65,7 @@ TABLES = {
     "bronze_claims_quality_metrics": ("bronze", "Bronze claim ingestion quality by file"),
     "bronze_medical_events_quality_metrics": ("bronze", "Bronze clinical event quality by file and source"),
     "silver_patients_quality_metrics": ("silver", "Silver patient quality and risk by region and plan"),
+    "rule_counts": ("silver", "Rows that passed and failed each data-quality rule, by table"),
 }
 
 # Report name of each published table (the job that defines its rows).
@@ -99,41 +108,98 @@ class Publisher:
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
         return self.spark.table(table)
 
+    def register(self, name: str, path: str, columns: list[str]) -> DataFrame:
+        """Point a published name at files that are already written."""
+        layer, comment = TABLES[name]
+        chosen = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} COMMENT '{comment}' "
+                       f"TBLPROPERTIES ('layer' = '{layer}') AS SELECT {chosen} FROM parquet.`{path}`")
+        return self.spark.table(f"{self.database}.{name}")
+
+
+class Staged:
+    """Tables of one run, written to a version folder of their own and not yet published."""
+
+    def __init__(self, publisher: Publisher):
+        self.publisher, self.version, self.columns = publisher, uuid.uuid4().hex[:12], {}
 
-def _drain(q) -> None:
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    def path(self, name: str) -> str:
+        return os.path.join(self.publisher.root, "versions", self.version, name)
+
+    def write(self, name: str, df: DataFrame, month_of: str | None = None) -> DataFrame:
+        if month_of:
+            gold.write_fact(df, self.path(name), f"{month_of}_year", f"{month_of}_month")
+        else:
+            df.write.parquet(self.path(name))
+        self.columns[name] = df.columns
+        return self.publisher.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+
+    def publish(self) -> dict[str, DataFrame]:
+        return {name: self.publisher.register(name, self.path(name), cols) for name, cols in self.columns.items()}
 
 
-def ingest_bronze(spark: SparkSession, data_dir: str, root: str, cfg: RunConfig) -> None:
-    """Triggered incremental ingest of the three landing feeds and the identity records."""
+def ingest_bronze(spark: SparkSession, data_dir: str, root: str, cfg: RunConfig, landing_root: str | None = None) -> None:
+    """Triggered incremental ingest of the landing feeds and the identity records.
+
+    The feeds are CSV files under ``<landing_root>/<entity>`` or, without it, the tables of ``data_dir``.
+    """
     bronze_root, ckpt = os.path.join(root, "bronze"), os.path.join(root, "_checkpoints")
-    outputs = {
-        PATIENT_FEED: {"bronze_patients": lambda b: patients.bronze_patients(b, cfg),
-                       "bronze_patients_quarantine": lambda b: patients.patient_quarantine_rows(b, cfg)},
-        CLAIM_FEED: {"bronze_claims": lambda b: claims.bronze_claims(b, cfg),
-                     "bronze_claims_quarantine": lambda b: claims.claim_quarantine_rows(b, cfg)},
-        MEDICAL_EVENT_FEED: {"bronze_medical_events": lambda b: events.bronze_events(b, cfg),
-                             "bronze_medical_events_quarantine": lambda b: events.event_quarantine_rows(b, cfg)},
-        IDENTITY_RECORDS: {"identity_landing": lambda b: b},
+    sources = {IDENTITY_RECORDS: {"identity_landing": lambda b: b}}
+    queries = {}
+    if landing_root:
+        queries = ingest_landing(spark, landing_root, bronze_root, ckpt, cfg)
+    else:
+        sources |= {feed: entity_outputs(entity, cfg, lineage=[]) for entity, feed in FEEDS.items()}
+    for table, outputs in sources.items():
+        queries[table] = route_stream(stream_table(spark, data_dir, table, cfg.max_files_per_trigger), outputs, bronze_root,
+                                      os.path.join(ckpt, table))
+    drain(queries)
+
+
+def rescued_since(spark: SparkSession, bronze_root: str, before: dict[str, int]) -> DataFrame:
+    """Misfit landing lines of the micro-batches after those in ``before``."""
+    return reduce(DataFrame.union, [
+        spark.read.parquet(os.path.join(bronze_root, f"{entity}_rescued")).filter(F.col(BATCH_ID) > before[entity])
+        .select("_file_path", "line") for entity in FEEDS])
+
+
+def last_batches(spark: SparkSession, bronze_root: str) -> dict[str, int]:
+    """Number of the last micro-batch of each rescue table; -1 before the first run."""
+    last = {}
+    for entity in FEEDS:
+        path = os.path.join(bronze_root, f"{entity}_rescued")
+        last[entity] = -1
+        if path_exists(spark, path):
+            folders = spark.read.parquet(path).inputFiles()
+            last[entity] = max(int(f.split(f"{BATCH_ID}=")[1].split("/")[0]) for f in folders)
+    return last
+
+
+def rule_counts(spark: SparkSession, bronze_root: str, built: dict[str, DataFrame], cfg: RunConfig) -> DataFrame:
+    """``table_name, rule, action, passed, failed`` of the rules of every layer, over all rows so far."""
+    reports = {f"bronze_{entity}": read_output(spark, bronze_root, f"bronze_{entity}_rule_counts") for entity in FEEDS} | {
+        "bronze_identity": rule_report(read_output(spark, bronze_root, "identity_landing"), identity.bronze_rules(cfg)),
+        "silver_patients": rule_report(patients.silver_candidates(built["bronze_patients"], cfg), patients.silver_rules()),
+        "silver_claims": claims.silver_rule_counts(built["bronze_claims"], built["silver_patients"], cfg),
+        "silver_medical_events": rule_report(built["silver_medical_events"], events.silver_rules(cfg)),
+        "resolved_identity": rule_report(built["resolved_identity"], identity.resolved_rules()),
     }
-    queries = [route_stream(stream_table(spark, data_dir, feed, cfg.max_files_per_trigger), outs, bronze_root,
-                            os.path.join(ckpt, feed)) for feed, outs in outputs.items()]
-    for q in queries:
-        _drain(q)
+    rows = reduce(DataFrame.unionByName, [report.withColumn("table_name", F.lit(name)) for name, report in reports.items()])
+    return rows.groupBy("table_name", "rule", "action").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
-def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, database: str = "strata") -> DataFrame:
+def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, database: str = "strata",
+                landing_root: str | None = None) -> DataFrame:
     """One scheduled run; returns ``table_name, rows`` for every table it published."""
-    ingest_bronze(spark, data_dir, root, cfg)
     bronze_root = os.path.join(root, "bronze")
+    before = last_batches(spark, bronze_root) if landing_root else {}
+    ingest_bronze(spark, data_dir, root, cfg, landing_root)
     pub = Publisher(spark, root, database)
     built: dict[str, DataFrame] = {}
 
-    for name in ("bronze_patients", "bronze_patients_quarantine", "bronze_claims", "bronze_claims_quarantine",
-                 "bronze_medical_events", "bronze_medical_events_quarantine"):
-        built[name] = pub.publish(name, read_output(spark, bronze_root, name))
+    for entity in FEEDS:
+        for name in (f"bronze_{entity}", f"bronze_{entity}_quarantine"):
+            built[name] = pub.register(name, os.path.join(bronze_root, name), read_output(spark, bronze_root, name).columns)
 
     built["silver_patients"] = pub.publish("silver_patients", patients.silver_patients(built["bronze_patients"], cfg))
     built["silver_claims"] = pub.publish("silver_claims",
@@ -141,28 +207,23 @@ def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, d
     built["silver_medical_events"] = pub.publish(
         "silver_medical_events", events.silver_events(built["bronze_medical_events"], built["silver_patients"], cfg))
 
-    # Identity: resolve and gate before anything of it is published.
-    raw_identity = read_output(spark, bronze_root, "identity_landing")
-    bronze_identity = identity.bronze_identity(raw_identity, cfg)
-    resolved = identity.check_resolved(identity.resolved_identity(bronze_identity, cfg))
-
-    # Gold: build, gate, then publish.
-    dimension = gold.patient_dimension(built["silver_patients"])
-    claims_fact = gold.claims_fact(built["silver_claims"], dimension)
-    events_fact = gold.events_fact(built["silver_medical_events"], dimension)
-    rescued = spark.createDataFrame([], "entity string")  # typed feeds: this run rescued no landing rows
+    # Gold and identity: write once, check what was written, then publish all of it.
+    staged = Staged(pub)
+    bronze_identity = staged.write("bronze_identity",
+                                   identity.bronze_identity(read_output(spark, bronze_root, "identity_landing"), cfg))
+    resolved = staged.write("resolved_identity", identity.resolved_identity(bronze_identity, cfg))
+    identity.check_resolved(resolved)
+    dimension = staged.write("gold_patients", gold.patient_dimension(built["silver_patients"]))
+    claims_fact = staged.write("gold_claims", gold.claims_fact(built["silver_claims"], dimension), "claim")
+    events_fact = staged.write("gold_medical_events", gold.events_fact(built["silver_medical_events"], dimension), "event")
+    rescued = (rescued_since(spark, bronze_root, before) if landing_root
+               else spark.createDataFrame([], "line string"))  # typed tables have no misfit lines
     gold.enforce_publish_checks(gold.publish_checks(dimension, claims_fact, events_fact, rescued))
-    built["gold_patients"] = pub.publish("gold_patients", dimension)
-    built["gold_claims"] = pub.publish("gold_claims", claims_fact.repartition("claim_year", "claim_month")
-                                       .sortWithinPartitions("patient_id"), ["claim_year", "claim_month"])
-    built["gold_medical_events"] = pub.publish("gold_medical_events", events_fact.repartition("event_year", "event_month")
-                                               .sortWithinPartitions("patient_id"), ["event_year", "event_month"])
-
-    built["bronze_identity"] = pub.publish("bronze_identity", bronze_identity)
-    built["resolved_identity"] = pub.publish("resolved_identity", resolved)
-    enriched = identity.enrich_relationships(built["resolved_identity"], read_table(spark, data_dir, IDENTITY_LINKS), cfg)
-    built["enriched_identity"] = pub.publish("enriched_identity", enriched)
-    built["gold_identity_metrics"] = pub.publish("gold_identity_metrics", identity.identity_metric_rows(built["enriched_identity"]))
+    enriched = staged.write("enriched_identity", identity.enrich_relationships(
+        resolved, read_table(spark, data_dir, IDENTITY_LINKS), cfg))
+    staged.write("gold_identity_metrics", identity.identity_metric_rows(enriched))
+    built |= staged.publish()
+    pub.publish("rule_counts", rule_counts(spark, bronze_root, built, cfg))
 
     built["bronze_patients_quality_metrics"] = pub.publish(
         "bronze_patients_quality_metrics", patients.bronze_quality_metrics(built["bronze_patients"]))
@@ -183,9 +244,10 @@ def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, d
 
 
 def medallion_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: str = "dev",
-                          salt: str = DEFAULT_SALT, output_dir: str | None = None) -> DataFrame:
-    """Run the whole scheduled job over the landing tables of ``data_dir``."""
+                          salt: str = DEFAULT_SALT, output_dir: str | None = None,
+                          landing_root: str | None = None) -> DataFrame:
+    """Run the whole scheduled job over the landing tables of ``data_dir``, or the CSV files of ``landing_root``."""
     cfg = RunConfig.for_env(env, as_of=as_of, salt=salt)
     root = output_dir or work_dir(spark, "medallion")
-    return run_refresh(spark, data_dir, cfg, root)
+    return run_refresh(spark, data_dir, cfg, root, landing_root=landing_root)
 

@@ -23,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whichever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landing table; known tables are read with their declared schema (no footer inference)."""
     from strata.sources.schemas import TABLE_SCHEMAS

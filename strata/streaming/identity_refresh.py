@@ -5,19 +5,19 @@ Survivor selection is "best record per (entity_id, record type)" under a total o
 associative, so the survivor of all records equals the best of the stored survivor and the new
 records of the key: each micro-batch only re-resolves the keys it touches.
 
-The maintained state is a Parquet table of survivors (original entity id and calculated confidence
-kept) hash-partitioned into ``buckets`` by key. A micro-batch reads only the buckets its keys fall in,
-merges, checkpoints the result (so the table is never overwritten while being read) and replaces
-just those buckets with dynamic partition overwrite. Replaying a batch recomputes the same buckets
-from the same inputs, so restarts neither lose nor repeat rows. The published view applies the MRN
-canonicalisation to the survivors.
+The maintained state is a Parquet table of the survivors of each micro-batch (original entity id and
+calculated confidence kept). A batch writes only its own folder, in proportion to the entities that it
+touches, and never changes what an earlier one wrote: a crash loses nothing, and a replay replaces just
+the folder of its batch. Reading the table picks the survivor among those of all batches and applies the
+MRN canonicalisation. As no two queries write to one folder, each group of source systems can have its
+own query and pace.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,70 +30,50 @@ from strata.plans.identity import (
     canonical_entity,
     resolve_conflicts,
 )
-from strata.session import checkpoint_root, work_dir
+from strata.session import work_dir
 from strata.sources.tables import IDENTITY_RECORDS, stream_table
+from strata.streaming.ingest import drain, write_batch
 
-BUCKET = "_bucket"
 STATE_COLUMNS = [c for c in BRONZE_COLUMNS if c not in ("ingested_at", "version", "identity_resolution_hash",
                                                          "_pipeline_env")] + ["calc"]
 
-
-def key_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("entity_id", "identity_resolution_type"), F.lit(buckets)).cast("int")
-
-
-def _state_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the state table has been written (checked on the Hadoop file system of the path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, cfg: RunConfig, buckets: int) -> None:
-    """Re-resolve the keys of one batch of raw identity records into the state table."""
-    new = (bronze_identity(batch, cfg).withColumn("calc", calculated_confidence())
-           .select(*STATE_COLUMNS).withColumn(BUCKET, key_bucket(buckets)))
-    touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    candidates = new
-    if _state_exists(spark, state_path):
-        old = spark.read.parquet(state_path).filter(F.col(BUCKET).isin(touched)).select(*STATE_COLUMNS, BUCKET)
-        candidates = old.unionByName(new)
-    checkpoint_root(spark)
-    merged = resolve_conflicts(candidates, "recency").checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(state_path))
+# Pace of each feed: admissions and health records as they come, laboratory records and others every hour.
+FEED_PACE = {"EHR_SYSTEM": "0 seconds", "ADT_SYSTEM": "0 seconds", "other": "1 hour"}
 
 
 def start_identity_refresh(records: DataFrame, state_path: str, checkpoint: str, cfg: RunConfig, *,
-                           buckets: int = 64, processing_time: str | None = None) -> StreamingQuery:
-    """Start the refresh query; ``processing_time`` (e.g. '0 seconds' or '1 hour') or a triggered run."""
-    spark = records.sparkSession
-
+                           feed: str = "all", processing_time: str | None = None) -> StreamingQuery:
+    """Start the refresh of one feed; ``processing_time`` (e.g. '1 hour') or a triggered run."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, state_path, cfg, buckets)
+        scored = bronze_identity(batch, cfg).withColumn("calc", calculated_confidence()).select(*STATE_COLUMNS)
+        write_batch(resolve_conflicts(scored, "recency"), os.path.join(state_path, f"_feed={feed}"), batch_id)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def resolved_view(state: DataFrame, cfg: RunConfig) -> DataFrame:
-    """The published resolved identities from the survivor state."""
-    return canonical_entity(state).withColumn("resolved_at", F.lit(cfg.as_of).cast("timestamp")).select(*RESOLVED_COLUMNS)
+def start_feeds(records: DataFrame, state_path: str, checkpoint: str, cfg: RunConfig, *,
+                continuous: bool = True) -> dict[str, StreamingQuery]:
+    """Start one query for each feed of ``FEED_PACE``, or take what is there and stop."""
+    source = F.coalesce("source_system", F.lit("other"))
+    feed = F.when(source.isin(list(FEED_PACE)), source).otherwise("other")
+    return {name: start_identity_refresh(records.filter(feed == name), state_path, os.path.join(checkpoint, name), cfg,
+                                         feed=name, processing_time=pace if continuous else None)
+            for name, pace in FEED_PACE.items()}
+
+
+def resolved_view(spark: SparkSession, state_path: str, cfg: RunConfig) -> DataFrame:
+    """The published resolved identities: the best survivor among those of all micro-batches."""
+    survivors = resolve_conflicts(spark.read.parquet(state_path).select(*STATE_COLUMNS), "recency")
+    return canonical_entity(survivors).withColumn("resolved_at", F.lit(cfg.as_of).cast("timestamp")).select(*RESOLVED_COLUMNS)
 
 
-def identity_refresh_stream(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None,
-                            buckets: int = 64) -> DataFrame:
+def identity_refresh_stream(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
     """Stream the identity records through the incremental refresh and return the maintained table."""
     cfg = RunConfig(as_of=as_of)
     root = output_dir or work_dir(spark, "identity-refresh")
-    state_path, checkpoint = os.path.join(root, "resolved_state"), os.path.join(root, "_checkpoint")
-    q = start_identity_refresh(stream_table(spark, data_dir, IDENTITY_RECORDS), state_path, checkpoint, cfg,
-                               buckets=buckets)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return resolved_view(spark.read.parquet(state_path).drop(BUCKET), cfg)
+    state_path = os.path.join(root, "survivors")
+    drain(start_feeds(stream_table(spark, data_dir, IDENTITY_RECORDS), state_path, os.path.join(root, "_checkpoint"), cfg,
+                      continuous=False))
+    return resolved_view(spark, state_path, cfg)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.config import RunConfig
@@ -16,8 +17,9 @@ from strata.plans.landing import json_patients
 from strata.sources.export import WRITE_OPTIONS, read_entity_csv, write_entity_csv
 from strata.sources.landing import header_line, landing_rescue, read_landing_csv
 from strata.sources.schemas import CLAIM_RAW, MEDICAL_EVENT_RAW, PATIENT_RAW
+from strata.streaming import identity_refresh
 from strata.streaming.alerts import safety_alerts, start_alert_stream
-from strata.streaming.identity_refresh import BUCKET, resolved_view, start_identity_refresh
+from strata.streaming.identity_refresh import resolved_view, start_feeds, start_identity_refresh
 from strata.streaming.ingest import drain, ingest_landing, read_output
 
 AS_OF = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
@@ -139,12 +141,62 @@ def test_identity_refresh_equals_batch_resolution(spark, sf001, scratch):
         part.write.parquet(os.path.join(src, f"batch={i}"))
     stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", "1").parquet(src + "/*")
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    start_identity_refresh(stream, state, ckpt, CFG, buckets=8).awaitTermination()
-    got = resolved_view(spark.read.parquet(state).drop(BUCKET), CFG)
+    start_identity_refresh(stream, state, ckpt, CFG).awaitTermination()
+    got = resolved_view(spark, state, CFG)
     want = I.resolved_identity(I.bronze_identity(records, CFG), CFG)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_identity_refresh_survives_a_crash_in_any_batch(spark, sf001, scratch, monkeypatch):
+    records = spark.read.parquet(f"{sf001}/identity_records.parquet")
+    src, state, ckpt = (os.path.join(scratch, name) for name in ("records", "state", "ckpt"))
+    for i, part in enumerate(records.randomSplit([0.5, 0.5], seed=5)):
+        part.coalesce(1).write.parquet(os.path.join(src, f"batch={i}"))
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", "1").parquet(src + "/*")
+    write = identity_refresh.write_batch
+
+    def crash_after_clearing(df, path, batch_id):
+        if batch_id == 1:
+            write(df.limit(0), path, batch_id)  # the old rows of the folder are gone, the new ones not yet there
+            raise OSError("stopped")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(identity_refresh, "write_batch", crash_after_clearing)
+    with pytest.raises(StreamingQueryException):
+        start_identity_refresh(stream, state, ckpt, CFG).awaitTermination()
+    monkeypatch.setattr(identity_refresh, "write_batch", write)
+    start_identity_refresh(stream, state, ckpt, CFG).awaitTermination()
+    got, want = resolved_view(spark, state, CFG), I.resolved_identity(I.bronze_identity(records, CFG), CFG)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_identity_feeds_without_a_valid_record_give_an_empty_table(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/identity_records.parquet").withColumn("entity_id", F.lit(None).cast("string"))
+    src, state = os.path.join(scratch, "records"), os.path.join(scratch, "state")
+    records.write.parquet(src)
+    drain(start_feeds(spark.readStream.schema(records.schema).parquet(src), state, os.path.join(scratch, "ckpt"), CFG,
+                      continuous=False))
+    assert resolved_view(spark, state, CFG).count() == I.resolved_identity(I.bronze_identity(records, CFG), CFG).count() == 0
+
+
+def test_misfit_lines_and_files_stay_out_of_bronze(spark, scratch):
+    # Made-up claim files: one good line, one with a field too many, one with a bad time; then swapped columns.
+    extra, bad_time = GOOD_CLAIM + ",EXTRA", GOOD_CLAIM.replace("2024-01-11T00:00:00", "not a time")
+    swapped = CLAIM_HEADER.replace("claim_id,patient_id", "patient_id,claim_id")
+    folder = os.path.join(scratch, "landing", "claims")
+    os.makedirs(folder)
+    for name, lines in {"a.csv": [CLAIM_HEADER, GOOD_CLAIM, extra, bad_time], "b.csv": [swapped, GOOD_CLAIM]}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    tables = os.path.join(scratch, "tables")
+    drain(ingest_landing(spark, os.path.join(scratch, "landing"), tables, os.path.join(scratch, "ckpt"), CFG, ["claims"]))
+    bronze = read_output(spark, tables, "bronze_claims").collect()
+    assert [(r["claim_id"], r["_file_name"]) for r in bronze] == [("CLM_0000000001", "a.csv")]
+    assert read_output(spark, tables, "bronze_claims_quarantine").count() == 0
+    rescued = {(r["_file_name"], r["line"], r["misfit"]) for r in read_output(spark, tables, "claims_rescued").collect()}
+    assert rescued == {("a.csv", extra, "row"), ("a.csv", bad_time, "row"), ("b.csv", GOOD_CLAIM, "header")}
+
+
 @pytest.mark.parametrize("entity,schema", [("claims", CLAIM_RAW), ("medical_events", MEDICAL_EVENT_RAW)])
 def test_batch_landing_reader_keeps_misfits(spark, scratch, entity, schema):
     # Made-up landing file with one good and one misfit line.
