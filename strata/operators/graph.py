@@ -26,13 +26,18 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return (e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than a node to the node's smallest neighbour (or itself)."""
+def _neighbourhoods(e: DataFrame) -> DataFrame:
+    """``(node, least, below, above)``: each node's smallest neighbour, and how many are smaller and larger."""
     both = e.select(F.col("src").alias("node"), F.col("dst").alias("nbr")).unionByName(
         e.select(F.col("dst").alias("node"), F.col("src").alias("nbr")))
-    mins = both.groupBy("node").agg(F.min("nbr").alias("m")).withColumn("m", F.least("m", "node"))
-    return (both.filter(F.col("nbr") > F.col("node")).join(mins, "node")
-            .select(F.col("nbr").alias("src"), F.col("m").alias("dst")).distinct())
+    return both.groupBy("node").agg(F.min("nbr").alias("least"), F.count_if(F.col("nbr") < F.col("node")).alias("below"),
+                                    F.count_if(F.col("nbr") > F.col("node")).alias("above"))
+
+
+def _large_star(e: DataFrame, known: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the node's smallest neighbour (or itself)."""
+    return (e.join(known.withColumnRenamed("node", "dst"), "dst")
+            .select("src", F.least("least", "dst").alias("dst")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -43,18 +48,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
+def _is_star_forest(known: DataFrame) -> bool:
     """Whether every edge joins a leaf to its component's centre (the fixed point of the rounds).
 
-    True when no node is both a source and a target and every source has exactly one edge: then each
-    component is a star whose centre, the target, is smaller than all its leaves, so it is the
-    component's smallest id and further rounds change nothing. One aggregation, one job.
+    True when no node has two smaller neighbours, or both smaller and larger ones: then each component
+    is a star whose centre is smaller than all its leaves, and further rounds change nothing.
     """
-    ends = (e.select(F.col("src").alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i"))
-            .unionByName(e.select(F.col("dst").alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i"))))
-    bad = (ends.groupBy("n").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
-           .filter((F.col("o") > 1) | ((F.col("o") > 0) & (F.col("i") > 0))))
-    return bad.limit(1).count() == 0
+    return known.filter("below > 1 OR (below > 0 AND above > 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
@@ -66,17 +66,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _canonical(edges).checkpoint()
-    if not _is_star_forest(e):
-        for _ in range(max_rounds):
-            e = _small_star(_large_star(e)).checkpoint()
-            if _is_star_forest(e):
-                break
-        else:
+    known = _neighbourhoods(e).checkpoint()
+    rounds = 0
+    while not _is_star_forest(known):
+        if rounds == max_rounds:
             raise NoConvergence(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
+        e = _small_star(_large_star(e, known)).checkpoint()
+        known = _neighbourhoods(e).checkpoint()
     # Converged: every component is a star whose centre is its smallest id.
-    labels = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    centres = e.select(F.col("dst").alias("id")).distinct().withColumn("component", F.col("id"))
-    labelled = labels.unionByName(centres)
+    labelled = known.select(F.col("node").alias("id"), F.least("least", "node").alias("component"))
     if nodes is not None:
         alone = nodes.select("id").filter(F.col("id").isNotNull()).distinct().join(labelled, "id", "left_anti")
         labelled = labelled.unionByName(alone.withColumn("component", F.col("id")))
