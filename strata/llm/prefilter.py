@@ -56,9 +56,9 @@ def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 def bit_array(hashes: DataFrame) -> np.ndarray:
     """A boolean array of ``BITS`` slots, marked by the low bits of the only column of 64-bit hashes."""
     slots = hashes.select(F.col(hashes.columns[0]).bitwiseAND(F.lit(BITS - 1)).alias("slot"))
+    marks = _marks(slots).toArrow()
     words = np.zeros(BITS // 64, np.int64)
-    for word, bits in _marks(slots).toLocalIterator():
-        words[word] = bits
+    words[marks.column("word").to_numpy()] = marks.column("bits").to_numpy()
     return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 

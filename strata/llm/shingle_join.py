@@ -266,6 +266,44 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield told(rows)
 
 
+def _forest(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that join every node to the smallest that the given edges lead to."""
+    ids, place = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = place[:len(src)], place[len(src):]
+    least = np.arange(len(ids))
+    while len(a):
+        x, y = least[a], least[b]
+        np.minimum.at(least, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(least, up := least[least]):
+            least = up
+        open_ = least[a] != least[b]
+        a, b = a[open_], b[open_]
+    leaf = np.flatnonzero(least != np.arange(len(ids)))
+    return ids[leaf], ids[least[leaf]]
+
+
+def _contract(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Fewer edges that connect the same: stars, from up to ``most`` edges of the partition at a time."""
+    def stars() -> pa.RecordBatch:
+        src, dst = _forest(*(np.concatenate([x[i] for x in waiting]) for i in (0, 1)))
+        return pa.record_batch([pa.array(src), pa.array(dst)], names=["src", "dst"])
+
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        waiting.append((batch.column("src").to_numpy(), batch.column("dst").to_numpy()))
+        if sum(len(x) for x, _ in waiting) >= most:
+            yield stars()
+            waiting = []
+    if waiting:
+        yield stars()
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """Connected components, with the edges of each partition contracted before any are shuffled."""
+    known = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL")
+    return connected_components(known.mapInArrow(_contract, "src long, dst long"))
+
+
 def _links(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within ``tiles``, which have ``cell, a, b``: the numbers of two blocks, or of one twice."""
     named = tiles.withColumn("tile", F.struct("cell", "a", "b"))
@@ -295,7 +333,7 @@ def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, b
     own = found.filter((F.col("kind") == _DOCUMENT) & F.col("doc").isNotNull()).groupBy(F.col("doc").alias("id")).agg(F.max("size").alias("size"), F.count("*").alias("texts"))
     # An id with several texts never lets another document stand for it.
     spoken_for = equal.select(F.col("src").alias("id")).join(own.filter("texts > 1"), "id", "left_anti").distinct()
-    cells = connected_components(edges.drop("kind").distinct()).withColumnRenamed("component", "cell")
+    cells = _components(edges).withColumnRenamed("component", "cell")
     members = cells.join(spoken_for, "id", "left_anti").join(own, "id")
     by_size = Window.partitionBy("cell").orderBy("size", "id")
     blocks = (members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / block)).select("cell", "block", "id", "size").checkpoint())
@@ -304,7 +342,7 @@ def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, b
     ranges = blocks.groupBy("cell", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count("*").alias("n"))
     first = ranges.filter("n > 1 OR block > 0").select("cell", F.explode(F.array_distinct(F.array(F.lit(0).cast("long"), "block"))).alias("a"), F.col("block").alias("b"))
     links = equal.union(_links(first, blocks, sets, percent)).checkpoint()
-    groups = connected_components(links).checkpoint()
+    groups = _components(links)
 
     large = blocks.join(blocks.filter("block > 1").select("cell").distinct(), "cell", "left_semi")
     grouped = (large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).groupBy("cell", "block")
@@ -314,7 +352,8 @@ def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, b
             .filter("NOT (x.least = x.most AND y.least = y.most AND x.least = y.least)")
             .select("cell", F.col("x.block").alias("a"), F.col("y.block").alias("b")).checkpoint())
     if not rest.isEmpty():
-        groups = connected_components(links.union(_links(rest, blocks, sets, percent)))
+        known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        groups = _components(known.union(_links(rest, blocks, sets, percent)))
 
     rows = found.filter(F.col("kind") == _DOCUMENT).select(F.col("doc").alias("id"), F.col("size").alias("n_shingles"))
     return (rows.join(groups, "id", "left")
