@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.prefilter import keep_possible
+from strata.llm.scratch import freed_shuffles
 from strata.llm.words import mix, ngrams, pieces, word_hashes
 from strata.operators.graph import connected_components
 from strata.session import checkpoint_root
@@ -315,16 +316,8 @@ def _links(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -
             .mapInArrow(partial(_compare, percent=percent), "src long, dst long"))
 
 
-def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, block: int = 256, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id_column, n_shingles, component_id)``, one row for each row of ``documents``.
-
-    ``component_id`` is the smallest id that links lead to, the row's own included. A NULL or empty
-    text has no shingles and no links. Rows of one id count as one document with several texts. A row
-    without an id has its ``n_shingles`` and a NULL ``component_id``. Other columns are ignored.
-    ``block`` is the number of documents that a tile has on either side.
-    """
-    checkpoint_root(documents.sparkSession)
-    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+def _group(docs: DataFrame, words: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that documents were dealt out as, and ``(id, component)`` of those with links. Both are checkpointed."""
     bands = _Bands(percent)
     found = (docs.mapInArrow(partial(_deal, words=words, bands=bands), _ROWS)
              .repartition("route").mapInArrow(_gather, _ROWS).checkpoint())
@@ -354,7 +347,21 @@ def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, b
     if not rest.isEmpty():
         known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
         groups = _components(known.union(_links(rest, blocks, sets, percent)))
+    return found, groups
+
 
+def similarity_groups(documents: DataFrame, words: int = 5, percent: int = 80, block: int = 256, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id_column, n_shingles, component_id)``, one row for each row of ``documents``.
+
+    ``component_id`` is the smallest id that links lead to, the row's own included. A NULL or empty
+    text has no shingles and no links. Rows of one id count as one document with several texts. A row
+    without an id has its ``n_shingles`` and a NULL ``component_id``. Other columns are ignored.
+    ``block`` is the number of documents that a tile has on either side.
+    """
+    checkpoint_root(documents.sparkSession)
+    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    with freed_shuffles(documents.sparkSession):
+        found, groups = _group(docs, words, percent, block)
     rows = found.filter(F.col("kind") == _DOCUMENT).select(F.col("doc").alias("id"), F.col("size").alias("n_shingles"))
     return (rows.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))
