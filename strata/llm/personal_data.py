@@ -2,9 +2,10 @@
 
 A phone number given once in full often returns without its prefix, an address as the name before its
 ``@``. Seen alone such a mention proves nothing. The field has a node for every mention that looks like
-a number, an address or a name of one. Neighbours in the text share a chain potential; mentions with the
-same digits or the same name, however far apart, share a potential that favours equal labels. Loopy
-message passing carries what patterns found to the other mentions of the document.
+a number, an address or a name of one. Neighbours in the text share a chain potential; a mention
+that repeats the last digits or the name of a known one, however far apart, shares a potential with it
+that favours equal labels. Loopy message passing carries what patterns found to the other mentions of
+the document.
 
 Node and chain weights are learnt from the labels that patterns give to the mentions of all documents.
 """
@@ -102,6 +103,24 @@ def mentions(text: str, known: list[Span]) -> list[Mention]:
     return out
 
 
+def similar(found: list[Mention]) -> list[tuple[int, int]]:
+    """Joins each mention without a label to the first known one that ends in its digits or has its name.
+
+    Repeats of nothing known are joined to the first of them. So edges stay as few as mentions, and no
+    repeat depends on those between it and the known mention.
+    """
+    known: dict[str, int] = {}
+    for i, m in enumerate(found):
+        if m.label:
+            for key in (m.key, m.key[-8:], m.key[-7:]) if m.key.isdigit() else (m.key,):
+                known.setdefault(key, i)
+    out = []
+    for i, m in enumerate(found):
+        if not m.label and (first := known.setdefault(m.key, i)) != i:
+            out.append((first, i))
+    return out
+
+
 _FEATURES = 12
 
 
@@ -117,23 +136,19 @@ class Field:
     chain: np.ndarray
     agreement: float = 8.0
 
-    def label_chances(self, found: list[Mention], rounds: int = 10) -> np.ndarray:
+    def label_chances(self, found: list[Mention], settled: float = 1e-4, rounds: int = 1000) -> np.ndarray:
         """Each mention's label distribution after loopy message passing.
 
-        Similar mentions are joined in the order of the text, so edges stay as few as mentions.
+        Messages are passed until none changes by more than ``settled``; ``rounds`` only ends those
+        that swing for ever.
         """
         n, k = len(found), len(LABELS)
         own = _bits(np.array([m.features for m in found])) @ self.nodes
         for i, m in enumerate(found):
-            if m.label:
-                own[i] = -30.0
+            if m.label:  # no number of repeats may outweigh a pattern
+                own[i] = -1e9
                 own[i, m.label] = 0.0
-        last: dict[str, int] = {}
-        skips = []
-        for i, m in enumerate(found):
-            if m.key in last:
-                skips.append((last[m.key], i))
-            last[m.key] = i
+        skips = similar(found)
         edges = np.array([(i, i + 1) for i in range(n - 1)] + skips, int).reshape(-1, 2)
         potential = np.concatenate([np.broadcast_to(self.chain, (n - 1, k, k)), np.broadcast_to(self.agreement * np.eye(k), (len(skips), k, k))])
         # Messages run both ways along each edge.
@@ -146,7 +161,10 @@ class Field:
             np.add.at(belief, target, messages)
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + potential, axis=1)
             sent -= sent.max(axis=1, keepdims=True)
+            change = np.abs(sent - messages).max(initial=0)
             messages = 0.5 * messages + 0.5 * sent
+            if change <= settled:
+                break
         belief = own.copy()
         np.add.at(belief, target, messages)
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
