@@ -58,6 +58,19 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def normal_tail(z: str) -> str:
+    """SQL for the chance that a standard normal value is at most ``z``.
+
+    A Chebyshev fit of the complementary error function: its relative error stays under 2e-7 however
+    far out in the tail, where p-values of random tokens lie.
+    """
+    fit = "0.17087277D"
+    for c in ("-0.82215223D", "1.48851587D", "-1.13520398D", "0.27886807D", "-0.18628806D", "0.09678418D", "0.37409196D", "1.00002368D", "-1.26551223D"):
+        fit = f"({c} + u.t * {fit})"
+    return f"""transform(array({z}), z -> transform(array(struct(z AS z, 1 / (1 + abs(z) / sqrt(8D)) AS t)), u ->
+             transform(array(u.t * exp({fit} - u.z * u.z / 2) / 2), p -> IF(u.z > 0, 1 - p, p))[0])[0])[0]"""
+
+
 def randomness(token: str) -> str:
     """SQL for the chance that ordinary text looks as random as the column ``token``.
 
@@ -89,7 +102,7 @@ def randomness(token: str) -> str:
       CASE WHEN abs(q.chi - (e.k - 1)) > 4 * sqrt(2 * (e.k - 1)) THEN 1D
            WHEN q.runs <= 2 OR abs(s.runs - q.runs) > 3 * sqrt((q.runs - 1) * (q.runs - 2) / (s.n - 1)) THEN 1D
            WHEN q.serial.own = 0 OR abs(q.serial.both / q.serial.own) * sqrt(s.n) > 3 THEN 1D
-           ELSE 1 / (1 + exp(-1.702 * (q.chi - (e.k - 1) - (s.n - 1) * e.uneven) / sqrt(2 * (e.k - 1) + 4 * (s.n - 1) * e.uneven))) END
+           ELSE {normal_tail("(q.chi - (e.k - 1) - (s.n - 1) * e.uneven) / sqrt(2 * (e.k - 1) + 4 * (s.n - 1) * e.uneven)")} END
       )[0])[0])[0])[0]"""
 
 
