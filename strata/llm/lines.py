@@ -47,12 +47,12 @@ def line_fails(line: Column, max_symbols: float = 0.18, min_words: int = 3) -> C
     """Whether a line is no running text.
 
     * punctuation: more than ``max_symbols`` of its characters besides white space are neither letters
-      nor digits, or it has fewer than ``min_words`` words and no closing sign;
+      with their combining marks nor digits, or it has fewer than ``min_words`` words and no closing sign;
     * navigation: an entry separator for every fourth word or more;
     * boilerplate: a phrase of notices, forms and licences.
     """
     visible = F.length(F.regexp_replace(line, SPACE + "+", ""))
-    symbols = F.length(line) - F.length(F.regexp_replace(line, r"[^\p{L}\p{N}\x20\x09-\x0D]+", ""))
+    symbols = F.length(line) - F.length(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+", ""))
     words = F.size(F.split(F.btrim(line, F.lit(_SPACES)), SPACE + "+"))
     separators = F.length(line) - F.length(F.regexp_replace(line, NAVIGATION, ""))
     short = (words < min_words) & ~F.btrim(line, F.lit(_SPACES)).rlike(r"[.!?…:;。！？][\"'”’)]?$")
