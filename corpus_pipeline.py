@@ -41,9 +41,13 @@ def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that repeat ten consecutive words of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"), window=10)
-    return without(docs, "doc_id", found.filter("n_hit > 0 AND doc_id IS NOT NULL").select("doc_id"))
+    """Drops documents that repeat ten consecutive words of a benchmark item.
+
+    The text alone decides, so its digest is the key: ids may be NULL or occur twice.
+    """
+    told = docs.withColumn("__digest", F.sha2("text", 256))
+    found = benchmark_overlap(told.select(F.col("__digest").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=10)
+    return without(told, "__digest", found.filter("n_hit > 0").select("doc_id")).drop("__digest")
 
 
 def redacted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +56,15 @@ def redacted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds ``copies``, how often the mix takes a document; those that it doesn't take go."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id")
+    """Adds ``copies``, how often the mix takes a document; those that it doesn't take go.
+
+    Rows are numbered and written first, so that each gets its own copies whatever its id.
+    """
+    path = f"{work_dir(spark, 'mix')}/rows"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    taken = mix_sources(rows, row_column="__row").filter("copies > 0").select("__row", "copies")
+    return rows.join(taken, "__row").drop("__row")
 
 
 STAGES = [

@@ -42,16 +42,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, favour: float = 0.5,
-                seed: int = 11, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                seed: int = 11, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                row_column: str | None = None) -> DataFrame:
     """``(id_column, size, source, source_size, target, copies, taken)``, one row for each row of ``documents``.
 
     ``size`` is the number of words and ``taken`` is ``copies`` times it. Short documents of a source
     are expected somewhat more often than long ones, by ``favour`` (0: all alike), so that a source's
     share doesn't rest on a few long texts. No document is taken more than ``most`` times. The choice depends on ids and ``seed``
     only, so it repeats. NULL texts have size 0 and are not taken; a NULL source is one of its own.
+    ``row_column``, if given, comes last in the result and tells rows of one id apart.
     """
     checkpoint_root(documents.sparkSession)
-    docs = documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+    row = F.col(row_column) if row_column else F.lit(0)
+    docs = documents.select(F.col(id_column).alias("id"), row.alias("row"), F.col(source_column).alias("source"),
                             F.size(words_of(F.col(text_column))).cast("long").alias("size")).checkpoint()
     # A document's appeal falls from 1 to 0 with its size.
     appeal = F.lit(1.0) / (1 + F.col("size") / 500.0)
@@ -70,7 +73,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), shar
               .withColumn("sure", F.floor("expected"))
               .withColumn("odds", F.when((chance > 0) & (F.col("size") > 0), odds))
               .withColumn("range", F.floor(F.col("odds") / (1 + F.col("odds")) * _RANGES))
-              .select("id", "source", "size", "source_size", "target", "sure", "odds", "range"))
+              .select("id", "row", "source", "size", "source_size", "target", "sure", "odds", "range"))
     before = Window.partitionBy("source").orderBy(F.col("range").asc_nulls_first())
     ranges = (ranked.groupBy("source", "range").agg(F.sum("size").alias("words"), F.sum(F.col("sure") * F.col("size")).alias("certain"), F.first("target").alias("goal"))
               .withColumn("need", F.col("goal") - F.sum("certain").over(Window.partitionBy("source")))
@@ -79,11 +82,12 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), shar
               .select(F.col("source").alias("own"), F.col("range").alias("own_range"), (F.col("need") - F.col("done")).alias("room"), "words"))
     placed = ranked.join(ranges, F.col("source").eqNullSafe(F.col("own")) & (F.col("range") == F.col("own_range")), "left")
     border = (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    inside = Window.partitionBy("source", "range", border).orderBy("odds", "id", "size")
+    inside = Window.partitionBy("source", "range", border).orderBy("odds", "id", "size", "row")
     at_border = placed.filter(border).withColumn("sum", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     # The document at the border is taken if that comes nearer to the target.
     chosen = at_border.withColumn("more", (F.col("sum") - F.col("size") / 2 <= F.col("room")).cast("long"))
     others = placed.filter(~F.coalesce(border, F.lit(False))).withColumn("more", F.coalesce((F.col("room") >= F.col("words")).cast("long"), F.lit(0)))
     copies = F.when(F.col("size") > 0, F.col("sure") + F.col("more")).otherwise(0).cast("long")
     columns = [F.col("id").alias(id_column), "size", F.col("source").alias("source"), "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")]
+    columns += [F.col("row").alias(row_column)] if row_column else []
     return others.select(*columns).union(chosen.select(*columns))
