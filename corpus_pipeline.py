@@ -43,10 +43,11 @@ def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that repeat ten consecutive words of a benchmark item.
 
-    The text alone decides, so its digest is the key: ids may be NULL or occur twice.
+    Items of fewer words drop nothing, as ordinary texts have them too. The text alone decides, so its
+    digest is the key: ids may be NULL or occur twice.
     """
     told = docs.withColumn("__digest", F.sha2("text", 256))
-    found = benchmark_overlap(told.select(F.col("__digest").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=10)
+    found = benchmark_overlap(told.select(F.col("__digest").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=10, short_items=False)
     return without(told, "__digest", found.filter("n_hit > 0").select("doc_id")).drop("__digest")
 
 

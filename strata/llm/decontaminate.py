@@ -48,13 +48,13 @@ def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(_signed(values[places])))
 
 
-def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Every window of item words with its shingles; an item of fewer words is one window."""
+def _windows(batches: Iterator[pa.RecordBatch], size: int, short_items: bool) -> Iterator[pa.RecordBatch]:
+    """Every window of item words with its shingles; with ``short_items`` an item of fewer words is one window."""
     for part in pieces(batches):
         words, at = word_hashes(part.column("text"), symbols=True)
         counts = np.diff(at)
         length = np.minimum(counts, size)
-        n = np.where(counts > 0, counts - length + 1, 0)
+        n = np.where(counts >= (1 if short_items else size), counts - length + 1, 0)
         row = np.repeat(np.arange(len(counts)), n)
         start = at[row] + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         if not len(row):
@@ -112,18 +112,19 @@ def _places(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int, sing
 _NAMES = ["row", "doc_id", "n_words", "shingle", "place", "around"]
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10, short_items: bool = True) -> DataFrame:
     """``(doc_id, n_words, n_hit, items)``, one row for each row of ``documents``.
 
     ``n_hit`` counts the document's words inside any occurrence of ``window`` consecutive item words,
-    ``items`` has the sorted ids (as text) of items with such windows. Words are runs of digits,
+    ``items`` has the sorted ids (as text) of items with such windows. An item of fewer words is one
+    window, or none without ``short_items``. Words are runs of digits,
     letters and non-ASCII characters in lower case. A NULL text has no words; an item without words or
     id has no windows. Repeated rows are results of their own. Other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     docs = documents.select("doc_id", "text")
     items = benchmark.filter(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string").alias("item_id"), "text")
-    windows = (items.mapInArrow(partial(_windows, size=window), "item_id string, words array<long>, shingles array<long>")
+    windows = (items.mapInArrow(partial(_windows, size=window, short_items=short_items), "item_id string, words array<long>, shingles array<long>")
                .groupBy("words", "shingles").agg(F.collect_set("item_id").alias("items")).checkpoint())
 
     known = windows.select(F.explode("shingles").alias("shingle")).distinct()
