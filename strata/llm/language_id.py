@@ -142,6 +142,9 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray],
 
 def _keep(batches: Iterator[pa.RecordBatch], prototypes: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for part in pieces(batches):
+        if not prototypes:
+            yield part.filter(pa.array([len(grams) > 0 for grams, _ in _trigrams(part.column("text"))], pa.bool_()))
+            continue
         told = next(_predict(iter([part.select(["text"])]), prototypes))
         known = pc.not_equal(told.column("lang_pred"), UNKNOWN)
         at = part.schema.get_field_index("lang")
@@ -150,5 +153,8 @@ def _keep(batches: Iterator[pa.RecordBatch], prototypes: dict[str, np.ndarray])
 
 
 def keep_identified(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``documents`` whose text has a language; a NULL ``lang`` is filled in."""
+    """The rows of ``documents`` whose text has a language; a NULL ``lang`` is filled in.
+
+    Without prototypes no language can be told: only texts without letters go, and ``lang`` stays NULL.
+    """
     return documents.mapInArrow(partial(_keep, prototypes=prototypes), documents.schema)
