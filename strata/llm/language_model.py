@@ -1,8 +1,8 @@
-"""Interpolated modified Kneser-Ney word bigram model, counted in Spark and scored from mapped files.
+"""Interpolated modified Kneser-Ney model of word n-grams, counted in Spark and scored from mapped files.
 
 Counting is a chain of shuffles of packed arrays. Keys are 64-bit hashes, spread evenly, so a frequent
 word makes no hot partition. Each reducer writes one sorted array of its range of hashes to the shared
-folder. Workers map those files and look up words and pairs by binary search; the system pages in
+folder. Workers map those files and look up words and n-grams by binary search; the system pages in
 what is read, so neither the driver nor a worker ever holds the model.
 
 The folder named by ``spark.checkpoint.dir`` must be mounted on all machines, as files are mapped.
@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import mix, pieces, unmix, word_hashes
+from strata.llm.scratch import freed_shuffles
+from strata.llm.words import mix, pieces, word_hashes
 from strata.session import checkpoint_root, work_dir
 
 #: The token after the last word of a text. No word has this hash.
 _END = np.uint64(0)
 _PACKED = "shard int, keys binary, counts binary"
-_HALF = np.uint64(32)
-_LOW = np.uint64((1 << 32) - 1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Distinct n-grams that a task holds before it passes them on.
+_HELD = 1 << 21
 #: Text looked up at once; larger pieces share more of the pages they read.
 _PIECE = 1 << 21
 
@@ -103,8 +105,9 @@ def _write_words(table: pa.Table, folder: str) -> pa.Table:
 class _Files:
     """Sorted arrays of hash ranges, mapped when first needed."""
 
-    def __init__(self, folder: str, sizes: dict[int, int], shards: int, keys: str, counts: str):
+    def __init__(self, folder: str, sizes: dict[int, int], shards: int, keys: str, counts: str, columns: int = 0):
         self.folder, self.sizes, self.keys, self.counts = folder, sizes, keys, counts
+        self.shape = (columns,) if columns else ()
         self.starts = _shard_starts(shards)
         self.base = np.concatenate([[0], np.cumsum([sizes.get(i, 0) for i in range(shards)])])
         self.open: dict[str, np.ndarray] = {}
@@ -118,7 +121,7 @@ class _Files:
         """Overall place and count of each hash; -1 and 0 for those not in the table."""
         order = np.argsort(wanted)
         ordered = wanted[order]
-        place, count = np.full(len(wanted), -1, np.int64), np.zeros(len(wanted), np.int64)
+        place, count = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), *self.shape), np.int64)
         at = np.append(np.searchsorted(ordered, self.starts), len(ordered))
         for shard in np.flatnonzero(np.diff(at)).tolist():
             if not self.sizes.get(shard):
@@ -131,149 +134,196 @@ class _Files:
         return place, count
 
 
-def _pairs(words: _Files, tokens: np.ndarray, at: np.ndarray, begin: int) -> tuple[np.ndarray, ...]:
-    """The hash of each token and the one before, with the places and counts of both."""
-    place, count = words.find(tokens)
-    before = np.concatenate([[begin], place[:-1]])
-    before[at[:-1]] = begin
-    return mix(before.astype(np.uint64) << _HALF | place.astype(np.uint64) & _LOW), before, place, count
+def _key(grams: np.ndarray) -> np.ndarray:
+    """The hash of each row of word places."""
+    out = np.zeros(len(grams), np.uint64)
+    for column in grams.T:
+        out = mix(out * _STEP + column.astype(np.uint64))
+    return out
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], words: _Files, begin: int, shards: int) -> Iterator[pa.RecordBatch]:
-    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for part in pieces(batches, size=_PIECE):
-        pairs, *_ = _pairs(words, *_with_ends(*word_hashes(part.column("text")), _END), begin)
-        parts.append(np.unique(pairs, return_counts=True))
-        if len(parts) > 32:
-            parts = [_summed(*map(np.concatenate, zip(*parts, strict=True)))]
-    yield _pack(*_summed(*map(np.concatenate, zip(*parts, strict=True))), shards)
+def _grams(places: np.ndarray, at: np.ndarray, order: int, begin: int) -> np.ndarray:
+    """Each token's place after those of the ``order - 1`` before it; ``begin`` stands before a text."""
+    inside = np.arange(len(places)) - np.repeat(at[:-1], np.diff(at))
+    return np.column_stack([np.where(inside >= k, np.roll(places, k), begin) for k in range(order - 1, -1, -1)])
+
+
+def _distinct(keys: np.ndarray, *columns: np.ndarray, summed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, the columns of their first row and their sums."""
+    if not len(keys):
+        return keys, *columns, summed
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], *(c[order[first]] for c in columns), np.add.reduceat(summed[order], first, axis=0)
 
 
-_CONTEXTS = "slice int, befores binary, kinds binary, words binary, continuations binary, n1 long, n2 long, n3 long, n4 long"
+_STEPS = "kind int, shard int, keys binary, counts binary"
+_GRAMS, _CONTEXTS, _SIZES = range(3)
+
+
+def _step(kind: int, keys: np.ndarray, values: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """One row for each range of the sorted ``keys``, with the values and counts of it."""
+    at = np.append(np.searchsorted(keys, _shard_starts(shards)), len(keys))
+    full = np.flatnonzero(np.diff(at)).tolist()
+    return pa.table([pa.array([kind] * len(full), pa.int32()), pa.array(full, pa.int32()), pa.array([values[at[i]:at[i + 1]].tobytes() for i in full], pa.binary()),
+                     pa.array([counts[at[i]:at[i + 1]].astype(np.int64).tobytes() for i in full], pa.binary())], names=["kind", "shard", "keys", "counts"])
 
 
-def _write_pairs(table: pa.Table, folder: str, width: int) -> pa.Table:
-    """Writes a range of pairs; tells for each word how many pairs it begins, by count, and ends."""
+def _count_grams(batches: Iterator[pa.RecordBatch], words: _Files, order: int, begin: int, shards: int) -> Iterator[pa.RecordBatch]:
+    parts: list[tuple[np.ndarray, ...]] = []
+    for part in pieces(batches, size=_PIECE):
+        tokens, at = _with_ends(*word_hashes(part.column("text")), _END)
+        grams = _grams(words.find(tokens)[0], at, order, begin).astype(np.uint32)
+        parts.append(_distinct(_key(grams), grams, summed=np.ones(len(grams), np.int64)))
+        if len(parts) > 16:
+            keys, grams, counts = map(np.concatenate, zip(*parts, strict=True))
+            parts = [_distinct(keys, grams, summed=counts)]
+            if len(parts[0][0]) > _HELD:
+                yield from _step(_GRAMS, *parts.pop(), shards).to_batches()
+    if parts:
+        keys, grams, counts = map(np.concatenate, zip(*parts, strict=True))
+        yield from _step(_GRAMS, *_distinct(keys, grams, summed=counts), shards).to_batches()
+
+
+def _write_grams(table: pa.Table, folder: str, order: int, begin: int, shards: int) -> pa.Table:
+    """Writes a range of the n-grams of one order; returns their contexts and the n-grams one word shorter.
+
+    A shorter n-gram counts once for each word before it, but as often as it occurs at the start of a
+    text. Those with more than one ``begin`` only carry that count down and are no n-grams of this order.
+    """
     shard = table.column("shard")[0].as_py()
-    keys, counts = _summed(_joined(table, "keys", np.uint64), _joined(table, "counts", np.int64))
-    _save(folder, f"pairs-{shard}", keys)
-    _save(folder, f"pair-counts-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
-    both = unmix(keys)
-    # Twice the place of the first word and its count's kind in one number: 0 for 1, 1 for 2, 2 for more.
-    befores, begun = np.unique((both >> _HALF) * np.uint64(4) + (np.minimum(counts, 3) - 1).astype(np.uint64), return_counts=True)
-    words, ended = np.unique(both & _LOW, return_counts=True)
-    rows = []
-    n = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-    for i in np.union1d(befores // np.uint64(4 * width), words // np.uint64(width)).astype(np.int64).tolist():
-        a = slice(*np.searchsorted(befores, np.array([4 * i * width, 4 * (i + 1) * width], np.uint64)))
-        b = slice(*np.searchsorted(words, np.array([i * width, (i + 1) * width], np.uint64)))
-        rows.append((i, (befores[a] - np.uint64(4 * i * width)).astype(np.uint32).tobytes(), begun[a].astype(np.uint32).tobytes(),
-                     (words[b] - np.uint64(i * width)).astype(np.uint32).tobytes(), ended[b].astype(np.uint32).tobytes(), *n))
-        n = [0] * 4
-    names = ["slice", "befores", "kinds", "words", "continuations", "n1", "n2", "n3", "n4"]
-    return pa.table([pa.array(c, pa.int32() if k == "slice" else pa.int64() if k[0] == "n" else pa.binary())
-                     for k, c in zip(names, zip(*rows, strict=True), strict=True)], names=names)
-
-
-def _write_contexts(table: pa.Table, folder: str, width: int) -> pa.Table:
-    """Writes, for each word of a slice of the vocabulary, how many pairs it begins and ends."""
-    part = table.column("slice")[0].as_py()
-    begun, ended = np.zeros(4 * width, np.int64), np.zeros(width, np.int64)
-    np.add.at(begun, _joined(table, "befores", np.uint32), _joined(table, "kinds", np.uint32))
-    np.add.at(ended, _joined(table, "words", np.uint32), _joined(table, "continuations", np.uint32))
-    _save(folder, f"contexts-{part}", np.column_stack([begun.reshape(width, 4)[:, :3], ended]))
-    return pa.table({f"m{k}": [int((ended == k).sum())] for k in (1, 2, 3, 4)} | {"m": [int((ended > 0).sum())], "total": [int(ended.sum())]})
+    grams = _joined(table, "keys", np.uint32).reshape(-1, order)
+    keys, grams, counts = _distinct(_key(grams), grams, summed=_joined(table, "counts", np.int64))
+    real = grams[:, 1] != begin if order > 1 else np.ones(len(keys), bool)
+    out = []
+    if order > 1:
+        shorter = grams[:, 1:]
+        out.append(_step(_GRAMS, *_distinct(_key(shorter), shorter, summed=np.where(shorter[:, 0] == begin, counts, 1)), shards))
+    keys, grams, counts = keys[real], grams[real], counts[real]
+    if len(keys):
+        _save(folder, f"grams-{order}-{shard}", keys)
+        _save(folder, f"gram-counts-{order}-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
+    if order > 1:
+        # The total of a context's n-grams, and how many of them count 1, 2 and more.
+        told = np.column_stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
+        contexts, told = _distinct(_key(grams[:, :-1]), summed=told)
+        out.append(_step(_CONTEXTS, contexts, contexts, told, shards))
+    sizes = np.array([len(keys), counts.sum(), *((counts == k).sum() for k in (1, 2, 3, 4))], np.int64)
+    out.append(pa.table({"kind": pa.array([_SIZES], pa.int32()), "shard": pa.array([shard], pa.int32()), "keys": pa.array([b""], pa.binary()), "counts": pa.array([sizes.tobytes()], pa.binary())}))
+    return pa.concat_tables(out)
+
+
+def _write_contexts(table: pa.Table, folder: str, order: int) -> pa.Table:
+    """Writes a range of the contexts of one order; tells its size."""
+    shard = table.column("shard")[0].as_py()
+    keys, told = _distinct(_joined(table, "keys", np.uint64), summed=_joined(table, "counts", np.int64).reshape(-1, 4))
+    _save(folder, f"contexts-{order}-{shard}", keys)
+    _save(folder, f"context-counts-{order}-{shard}", told.astype(np.uint32 if told.max() < 1 << 32 else np.uint64))
+    return pa.table({"shard": pa.array([shard], pa.int32()), "n": [len(keys)]})
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What to take from counts of 1, 2 and more, from the numbers of keys counted 1 to 4 times.
 
-    Tables too small to have all four use a half of the count.
+    Tables too small to have all four, or so uneven that a discount would leave nothing for unseen
+    words, use a half of the count.
     """
+    half = np.array([0.0, 0.5, 1.0, 1.5])
     if not (n1 and n2 and n3 and n4):
-        return np.array([0.0, 0.5, 1.0, 1.5])
+        return half
     y = n1 / (n1 + 2 * n2)
     found = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    return np.clip(found, 0, [0, 1, 2, 3])
+    return found if (found[1:] > 0).all() else half
+
+
+@dataclass
+class Order:
+    """The n-grams of one length, their contexts (none for single words) and discounts."""
+
+    grams: _Files
+    contexts: _Files | None
+    discounts: np.ndarray
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where a fitted model's files are, and its few overall numbers."""
 
-    folder: str
     words: _Files
-    pairs: _Files | None
     tokens: int
-    texts: int
-    width: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    #: Share of the lower order left for unseen words.
+    #: From single words to the longest n-grams.
+    orders: list[Order]
+    #: Distinct words before all words, and the share of the lowest order left for unseen words.
+    continuations: int
     spare: float
-    distinct_pairs: int
 
     @property
     def vocabulary(self) -> int:
         return int(self.words.base[-1])
 
-    def _contexts(self, places: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(places), 4), np.int64)
-        order = np.argsort(places)
-        ordered = places[order]
-        parts = ordered // self.width
-        for part in np.unique(parts[ordered >= 0]).tolist():
-            some = slice(*np.searchsorted(ordered, [part * self.width, (part + 1) * self.width]))
-            out[order[some]] = self.words.map(f"contexts-{part}")[ordered[some] - part * self.width]
-        return out
-
     def log_probabilities(self, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability after the one before, and its count in the training text."""
-        if self.pairs is None:
+        """log10 of each token's probability after those before it, and its count in the training text."""
+        if not self.orders:
             return np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
-        pair, before, place, count = _pairs(self.words, tokens, at, self.vocabulary)
-        ended = self._contexts(place)[:, 3]
-        lower = (ended - self.word_discounts[np.minimum(ended, 3)]) / self.distinct_pairs + self.spare / (self.vocabulary + 1)
-        begun = self._contexts(before)[:, :3]
-        times = np.zeros(len(tokens), np.int64)
-        times[1:] = count[:-1]
-        times[at[:-1]] = self.texts
-        seen = np.where((before >= 0) & (place >= 0), self.pairs.find(pair)[1], 0)
-        known = np.maximum(times, 1)
-        higher = (seen - self.pair_discounts[np.minimum(seen, 3)]) / known
-        weight = np.where(times > 0, begun @ self.pair_discounts[1:] / known, 1.0)
-        return np.log10(higher + weight * lower), count
-
-
-def fit(texts: DataFrame) -> BigramModel:
-    """Counts the model over all rows of the column ``text``; NULL is an empty text."""
+        places, count = self.words.find(tokens)
+        grams = _grams(places, at, len(self.orders), self.vocabulary)
+        chance = np.zeros(0)
+        for n, order in enumerate(self.orders, 1):
+            own = grams[:, -n:]
+            seen = order.grams.find(_key(own))[1]
+            left = seen - order.discounts[np.minimum(seen, 3)]
+            if order.contexts is None:
+                chance = left / self.continuations + self.spare / (self.vocabulary + 1)
+                continue
+            told = order.contexts.find(_key(own[:, :-1]))[1]
+            total = np.maximum(told[:, 0], 1)
+            chance = left / total + np.where(told[:, 0] > 0, told[:, 1:] @ order.discounts[1:] / total, 1.0) * chance
+        return np.log10(chance), count
+
+
+def fit(texts: DataFrame, order: int = 2) -> NgramModel:
+    """Counts a model of n-grams up to ``order`` words over all rows of the column ``text``; NULL is an empty text."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark: SparkSession = texts.sparkSession
     checkpoint_root(spark)
-    folder = _local(work_dir(spark, "bigram-model"))
+    shared = work_dir(spark, "language-model")
+    folder = _local(shared)
     os.makedirs(folder, exist_ok=True)
     shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     told = (texts.mapInArrow(partial(_count_words, shards=shards), _PACKED).groupBy("shard")
             .applyInArrow(lambda table: _write_words(table, folder), "shard int, n long, total long").collect())
     words = _Files(folder, {r.shard: r.n for r in told}, shards, "words", "word-counts")
-    vocabulary, tokens = int(words.base[-1]), sum(r.total for r in told)
-    if vocabulary >= (1 << 32) - 2:
+    begin, tokens = int(words.base[-1]), sum(r.total for r in told)
+    if begin >= (1 << 32) - 2:
         raise ValueError("the vocabulary has more than 2**32 words")
     if not tokens:
-        return BigramModel(folder, words, None, 0, 0, 1, discounts(0, 0, 0, 0), discounts(0, 0, 0, 0), 1.0, 0)
-    width = vocabulary // shards + 1
-    contexts = (texts.mapInArrow(partial(_count_pairs, words=words, begin=vocabulary, shards=shards), _PACKED).groupBy("shard")
-                .applyInArrow(lambda table: _write_pairs(table, folder, width), _CONTEXTS).checkpoint())
-    n = contexts.agg(*(F.sum(f"n{k}") for k in (1, 2, 3, 4))).first()
-    m = (contexts.groupBy("slice").applyInArrow(lambda table: _write_contexts(table, folder, width), "m1 long, m2 long, m3 long, m4 long, m long, total long")
-         .agg(*(F.sum(c).alias(c) for c in ("m1", "m2", "m3", "m4", "m", "total"))).first())
-    pairs = _Files(folder, {i: 1 for i in range(shards) if os.path.exists(os.path.join(folder, f"pairs-{i}.npy"))}, shards, "pairs", "pair-counts")
-    taken = discounts(m.m1, m.m2, m.m3, m.m4)
-    spare = float(taken[1:] @ [m.m1, m.m2, m.m - m.m1 - m.m2]) / m.total
-    ends = int(words.find(np.array([_END]))[1][0])
-    return BigramModel(folder, words, pairs, tokens, ends, width, discounts(*n), taken, spare, m.total)
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: BigramModel) -> Iterator[pa.RecordBatch]:
+        return NgramModel(words, 0, [], 0, 1.0)
+    grams = texts.mapInArrow(partial(_count_grams, words=words, order=order, begin=begin, shards=shards), _STEPS)
+    orders: list[Order] = []
+    sizes = np.zeros(6, np.int64)
+    with freed_shuffles(spark):
+        for n in range(order, 0, -1):
+            path = f"{shared}/step-{n}"
+            (grams.groupBy("shard").applyInArrow(lambda table: _write_grams(table, folder, n, begin, shards), _STEPS)
+             .write.option("compression", "zstd").parquet(path))
+            step = spark.read.schema(_STEPS).parquet(path)
+            by_shard = {r.shard: np.frombuffer(r.counts, np.int64) for r in step.filter(F.col("kind") == _SIZES).collect()}
+            sizes = np.sum([*by_shard.values()], axis=0)
+            contexts = None
+            if n > 1:
+                found = (step.filter(F.col("kind") == _CONTEXTS).groupBy("shard")
+                         .applyInArrow(lambda table: _write_contexts(table, folder, n), "shard int, n long").collect())
+                contexts = _Files(folder, {r.shard: r.n for r in found}, shards, f"contexts-{n}", f"context-counts-{n}", 4)
+            orders.insert(0, Order(_Files(folder, {k: int(v[0]) for k, v in by_shard.items()}, shards, f"grams-{n}", f"gram-counts-{n}"), contexts, discounts(*sizes[2:].tolist())))
+            grams = step.filter(F.col("kind") == _GRAMS)
+    distinct, continuations, once, twice = sizes[:4].tolist()
+    spare = float(orders[0].discounts[1:] @ [once, twice, distinct - once - twice]) / continuations
+    return NgramModel(words, tokens, orders, continuations, spare)
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
     for part in pieces(batches, size=_PIECE):
         tokens, at = _with_ends(*word_hashes(part.column("text")), _END)
         logs, count = model.log_probabilities(tokens, at)
@@ -284,16 +334,16 @@ def _score(batches: Iterator[pa.RecordBatch], model: BigramModel) -> Iterator[pa
                               names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
     """Scores every row by a model of those for which the condition ``held_out`` is not true.
 
     Returns ``id_column, held_out, n_tokens, n_known, train_tokens, base_score, score``. Tokens are the
     words, A to Z in lower case, and one end. ``base_score`` is a unigram model that adds a half to
-    each count; ``score`` is the bigram model's log10 probability, so ``10 ** (-score / n_tokens)``
+    each count; ``score`` is the log10 probability by n-grams of up to ``order`` words, so ``10 ** (-score / n_tokens)``
     is the perplexity. A NULL text has the end only. Without training rows ``score`` is 0. The
     model's files stay in the shared folder, as the result reads them.
     """
     docs = documents.select(F.col(id_column).alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
-    model = fit(docs.filter("not held_out").select("text"))
+    model = fit(docs.filter("not held_out").select("text"), order)
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(partial(_score, model=model), f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_column)

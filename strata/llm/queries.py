@@ -40,8 +40,8 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-probability of every document by a bigram model of four fifths of them."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 5 = 1")
+    """Log-probability of every document by a trigram model of four fifths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 5 = 1", order=3)
 
 
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
