@@ -1,4 +1,4 @@
-"""Removes long passages that documents repeat, wherever they start, and lists the repeats.
+"""Removes long passages that documents repeat, wherever they start.
 
 The text is treated as UTF-8 bytes. A byte is removed if a string of ``length`` bytes over it also
 starts earlier: in a document of smaller id, or before it in the same document.
