@@ -5,6 +5,8 @@ Every function takes the session and the folder that holds the tables and return
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from strata.llm.decontaminate import benchmark_overlap
 from strata.llm.language_id import identify_languages, learn_prototypes
 from strata.llm.language_model import score_texts
 from strata.llm.lines import clean_lines
+from strata.llm.manifest import leaf_digest, verify_rows
 from strata.llm.mixing import mix_sources
 from strata.llm.personal_data import LABELS, find_personal_data, learn_field
 from strata.llm.repeats import remove_repeats
@@ -81,3 +84,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(docs, learn_field(docs)).withColumn("known", F.filter("spans", lambda s: s["known"]))
     return found.select("doc_id", *(count_kind("known", kind).alias(f"n_{kind}") for kind in LABELS[1:]),
                         F.sha2(spans_text(F.col("known")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs of all documents against the root of their manifest, after a third of them had its letters changed."""
+    docs = read_table(spark, data_dir, "documents")
+    recorded = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"), leaf_digest(*recorded).alias("leaf"), leaf_digest(*recorded[:-1], changed).alias("claimed"))
+    return verify_rows(rows).withColumnRenamed("id", "doc_id")
