@@ -21,6 +21,7 @@ from strata.llm.repeats import remove_repeats
 from strata.llm.secrets import PATTERNS, count_kind, find_secrets, spans_text
 from strata.llm.shingle_join import similarity_groups
 from strata.llm.token_counts import count_line_tokens
+from strata.llm.vector_codes import compress
 from strata.sources.tables import read_table
 
 
@@ -94,3 +95,9 @@ def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
     rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"), leaf_digest(*recorded).alias("leaf"), leaf_digest(*recorded[:-1], changed).alias("claimed"))
     return verify_rows(rows).withColumnRenamed("id", "doc_id")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what they lose of each vector and of each label."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return compress(vectors, parts=4, entries=256, rounds=4, scale=1024).withColumnRenamed("id", "vec_id")
