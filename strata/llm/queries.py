@@ -21,6 +21,7 @@ from strata.llm.repeats import remove_repeats
 from strata.llm.secrets import PATTERNS, count_kind, find_secrets, spans_text
 from strata.llm.shingle_join import similarity_groups
 from strata.llm.token_counts import count_line_tokens
+from strata.llm.toxicity import learn_toxicity, score_toxicity
 from strata.llm.vector_codes import compress
 from strata.sources.tables import read_table
 
@@ -101,3 +102,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-byte codes of all embeddings, with what they lose of each vector and of each label."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
     return compress(vectors, parts=4, entries=256, rounds=4, scale=1024).withColumnRenamed("id", "vec_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic and its toxic words, learnt from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    field = learn_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic"))
+    return score_toxicity(docs, field).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
