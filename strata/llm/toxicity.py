@@ -165,14 +165,17 @@ def _fit(field: ToxicityField, toxic: np.ndarray, marks: list[np.ndarray], n: np
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], field: ToxicityField) -> Iterator[pa.RecordBatch]:
-    """How often each mark occurs between which two words."""
+    """The two words before and the two after each occurrence of a mark."""
     for part in pieces(batches):
         units, at = word_units(part.column("text"))
         word, mark = field.find_marks(units)
-        around = np.concatenate([[np.uint64(0)], units[0], [np.uint64(0)]])
-        before, after = around[word], around[word + 2]
-        before[np.isin(word, at[:-1])] = after[np.isin(word + 1, at[1:])] = 0
-        yield pa.record_batch([pa.array(field.marks[mark].view(np.int64)), pa.array(mix(before * np.uint64(3) + after).view(np.int64))], names=["unit", "context"])
+        marks = pa.array(field.marks[mark].view(np.int64))
+        for side, edge in ((1, at[:-1]), (-1, at[1:] - 1)):
+            inside = np.ones(units.shape[1], np.uint64)
+            inside[edge[np.diff(at) > 0]] = 0
+            near = np.roll(units[0], side) * inside
+            context = mix(np.roll(near, side) * inside * np.uint64(3) + near)[word]
+            yield pa.record_batch([marks, pa.array(np.full(len(word), side, np.int32)), pa.array(context.view(np.int64))], names=["unit", "side", "context"])
 
 
 def _telling(counts: DataFrame, toxic: int, other: int, least_ratio: float) -> DataFrame:
@@ -186,7 +189,8 @@ def _find_marks(texts: DataFrame, least_ratio: float, most: int) -> np.ndarray:
     """The marks of ``text, toxic``; see :func:`learn_toxicity`.
 
     A toxic document with many copies would make marks of all its words. Copies of a word have the same
-    neighbours, so a mark counts once between the same two words, and few such places for its number rule it out.
+    neighbours, at one side at least. So occurrences with the same neighbours count once, and a unit that has
+    few different neighbours for its number is no mark.
     """
     counts = (texts.mapInArrow(_count_units, "unit long, toxic long, other long").groupBy("unit")
               .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).checkpoint())
@@ -199,8 +203,9 @@ def _find_marks(texts: DataFrame, least_ratio: float, most: int) -> np.ndarray:
 
     frequent = _telling(counts.filter("unit != 0"), totals.toxic, totals.other, least_ratio)
     field = ToxicityField(taken(frequent), np.zeros(0), 0.0, 0.0)
-    places = (texts.filter("toxic = 1").mapInArrow(partial(_contexts, field=field), "unit long, context long").groupBy("unit", "context").count()
-              .groupBy("unit").agg(F.count("*").alias("toxic"), F.sum("count").alias("times")).filter("toxic > 0.15 * times"))
+    places = (texts.filter("toxic = 1").mapInArrow(partial(_contexts, field=field), "unit long, side int, context long").groupBy("unit", "side", "context").count()
+              .groupBy("unit", "side").agg(F.count("*").alias("places"), F.sum("count").alias("times"))
+              .groupBy("unit").agg(F.min("places").alias("toxic"), F.max("times").alias("times")).filter("toxic > 0.15 * times"))
     return taken(_telling(places.join(counts.select("unit", "other"), "unit"), totals.toxic, totals.other, least_ratio))
 
 
