@@ -26,8 +26,8 @@ def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
-def possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` with a column ``possible``: false where ``key`` is sure not to occur in ``wanted``.
+def possible(rows: DataFrame, key: str, wanted: DataFrame, name: str = "possible") -> DataFrame:
+    """``rows`` with a column ``name``: false where ``key`` is sure not to occur in ``wanted``.
 
     ``wanted`` has one column. A NULL key is not possible.
     """
@@ -35,12 +35,12 @@ def possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     marks = marks.select(F.col("word").alias("__word"), F.col("bits").alias("__bits"))
     joined = rows.withColumn("__slot", _slot(F.col(key))).join(F.broadcast(marks), F.shiftright("__slot", 6) == F.col("__word"), "left")
     found = F.expr("coalesce((shiftright(__bits, cast(__slot & 63 as int)) & 1) = 1, false)") & F.col(key).isNotNull()
-    return joined.select(*(F.col(f"`{c}`") for c in rows.columns), found.alias("possible"))
+    return joined.select(*(F.col(f"`{c}`") for c in rows.columns), found.alias(name))
 
 
 def keep_possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` may occur in the only column of ``wanted``; others are sure not to."""
-    return possible(rows, key, wanted).filter("possible").drop("possible")
+    return possible(rows, key, wanted, "__possible").filter("__possible").drop("__possible")
 
 
 def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 
     Most rows are sure not to be in it and stay where they are; only the others are shuffled.
     """
-    told = possible(rows, key, dropped)
-    doubtful = told.filter("possible").join(dropped.toDF(key), key, "left_anti").select(told.columns)
-    return told.filter("not possible").union(doubtful).drop("possible")
+    told = possible(rows, key, dropped, "__possible")
+    doubtful = told.filter("__possible").join(dropped.toDF(key), key, "left_anti").select(told.columns)
+    return told.filter("not __possible").union(doubtful).drop("__possible")
 
 
 def bit_array(hashes: DataFrame) -> np.ndarray:

@@ -248,9 +248,10 @@ class SuffixArray:
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Spans of all but the first occurrence of each maximal repeat."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    some = list(batches)
+    if not sum(batch.num_rows for batch in some):
         return
+    table = pa.Table.from_batches(some)
     ids, rows, starts = (table.column(c).to_numpy() for c in ("id", "row", "start"))
     suffixes = SuffixArray(table.column("text").to_pylist(), length)
     text, place = suffixes.text[suffixes.order], suffixes.place[suffixes.order]

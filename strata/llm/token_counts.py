@@ -11,15 +11,18 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cache, partial
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import pieces
 
+if TYPE_CHECKING:  # only the tasks that count tokens need it
+    import tiktoken
+
 #: How byte-level vocabularies of rank files split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A vocabulary file beyond this isn't sent to the tasks.
@@ -29,6 +32,8 @@ _MOST_BYTES = 64 << 20
 @cache
 def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder and the number of bytes of each token."""
+    import tiktoken
+
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(table.values()) + 1, np.int64)
     for token, rank in table.items():
