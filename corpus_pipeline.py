@@ -1,20 +1,21 @@
 """Prepares the documents of a data folder as language-model training text, stage by stage.
 
-Each stage takes all documents that the one before kept and returns the columns of ``documents``; the
-last adds how often the mix takes each document. Between stages the documents are written as Parquet,
+Each stage takes all documents that the one before kept and returns the columns of ``documents``, extra
+ones included; the last adds how often the mix takes each document. Names that begin with two underscores
+are the pipeline's own. Between stages the documents are written as Parquet,
 so a lost executor repeats part of one stage only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontaminate import benchmark_overlap
 from strata.llm.language_id import keep_identified, learn_prototypes
 from strata.llm.mixing import mix_sources
 from strata.llm.personal_data import learn_field, redact
-from strata.llm.prefilter import possible, without
+from strata.llm.prefilter import without
 from strata.llm.shingle_join import similarity_groups
 from strata.session import work_dir
 from strata.sources.tables import read_table
@@ -25,19 +26,21 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return keep_identified(docs, learn_prototypes(docs))
 
 
+def numbered(spark: SparkSession, docs: DataFrame, purpose: str) -> DataFrame:
+    """``docs`` with a number ``__row`` for each row, written first so that a row keeps its number."""
+    path = f"{work_dir(spark, purpose)}/rows"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document of smallest id of each group of near copies (five words, 80 %).
+    """Keeps the first document of each group of near copies (five words, 80 %).
 
-    Of rows with one id the longest text stays. A row without an id has no group and stays.
+    Rows are compared by their texts alone: ids may be NULL or occur twice. Texts without words stay.
     """
-    several = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if not several.isEmpty():
-        told = possible(docs, "doc_id", several)
-        longest = Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), "text")
-        one = told.filter("possible").withColumn("__place", F.row_number().over(longest)).filter("__place = 1").drop("__place")
-        docs = told.filter("not possible").union(one).drop("possible")
-    groups = similarity_groups(docs, words=5, percent=80)
-    return without(docs, "doc_id", groups.filter("component_id != doc_id").select("doc_id"))
+    rows = numbered(spark, docs, "near-copies")
+    groups = similarity_groups(rows, words=5, percent=80, id_column="__row")
+    return without(rows, "__row", groups.filter("component_id != __row").select("__row")).drop("__row")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,13 +62,10 @@ def redacted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds ``copies``, how often the mix takes a document; those that it doesn't take go.
 
-    Rows are numbered and written first, so that each gets its own copies whatever its id.
+    Each row gets its own copies whatever its id. A column ``copies`` of the input is replaced.
     """
-    path = f"{work_dir(spark, 'mix')}/rows"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    taken = mix_sources(rows, row_column="__row").filter("copies > 0").select("__row", "copies")
-    return rows.join(taken, "__row").drop("__row")
+    rows = numbered(spark, docs.drop("copies"), "mix")
+    return rows.join(mix_sources(rows, row_column="__row").filter("copies > 0").select("__row", "copies"), "__row").drop("__row")
 
 
 STAGES = [
