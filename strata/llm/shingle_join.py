@@ -6,8 +6,8 @@ Every pair of documents whose sets of distinct word shingles have a Jaccard simi
 1. *Candidates.* Two similar sets have sizes within ``percent`` of each other, so they lie in the same
    or in adjacent size bands. For each of its two bands a document's shingles are dealt by hash into a
    few more buckets than two linked sets of the band can have differing shingles. At least one bucket
-   is then equal in both, and documents that have an equal bucket become candidates of one cell. A
-   common passage alone makes no candidates, as the rest of the bucket differs.
+   is then equal in both, and documents that have an equal bucket become candidates of one cell. Only
+   the buckets with most rare shingles count, so that a common passage alone makes no candidates.
 2. *Tiles.* The documents of a cell are ordered by size and cut into blocks. Two blocks are a tile,
    which one task compares; tiles whose sizes are too far apart are skipped.
 3. *Bitmaps.* In a tile, bits of one hashed bitmap that the other lacks bound the overlap from above.
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.prefilter import keep_possible
+from strata.llm.prefilter import BITS, bit_array, keep_possible, marked
 from strata.llm.scratch import freed_shuffles
 from strata.llm.words import mix, ngrams, pieces, word_hashes
 from strata.operators.graph import connected_components
@@ -71,34 +71,57 @@ class _Bands:
         self.percent = percent
         self.upper = np.array(upper)
         self.differ = 2 * self.upper * (100 - percent) // (100 + percent)
-        self.buckets = self.differ + 1 + self.differ // 12 + (self.differ > 0)
+        self.buckets = self.differ + 1 + self.differ // 4 + (self.differ > 0)
 
-    def tiles(self, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tiles of each row's set, as (row, tile)."""
+    def tiles(self, values: np.ndarray, at: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tiles of each row's set, as (row, tile). ``common`` marks slots of frequent shingles.
+
+        A set that links with a row's has at most ``most`` buckets that differ, so the best of the equal
+        ones is among the row's ``most + 1`` best, and so it is for the other row. Buckets are the better
+        the more rare shingles they have, which keeps passages that many documents share from joining them.
+        """
         sizes = np.diff(at)
-        rows = np.flatnonzero(sizes)
+        rare = ~marked(common, values)
         out: list[tuple[np.ndarray, np.ndarray]] = []
         element_row = np.repeat(np.arange(len(sizes)), sizes)
         scrambled = mix(values)
         for step in (0, 1):
             band = np.searchsorted(self.upper, sizes) + step
+            most = np.minimum(sizes * (100 - self.percent) // self.percent, self.differ[band])
             count = np.where(sizes > 0, self.buckets[band], 0)
             begin = np.concatenate([[0], np.cumsum(count)])
-            bucket = (values % count[element_row].astype(np.uint64)).astype(np.int64)
+            slot = begin[element_row] + (values % count[element_row].astype(np.uint64)).astype(np.int64)
             total = np.zeros(begin[-1], np.uint64)
-            np.add.at(total, begin[element_row] + bucket, scrambled)
-            full = np.flatnonzero(total)
+            np.add.at(total, slot, scrambled)
+            filled, rarest = (np.minimum(np.bincount(x, minlength=begin[-1]), 255).astype(np.uint64) for x in (slot, slot[rare]))
+            full = np.flatnonzero(filled)
             row = np.repeat(np.arange(len(sizes)), count)[full]
+            worth = ~(rarest[full] << np.uint64(56) | filled[full] << np.uint64(48) | mix(total[full]) >> np.uint64(16))
+            order = np.lexsort((worth, row))
+            used = np.bincount(row, minlength=len(sizes))
+            place = np.arange(len(full)) - np.repeat(np.cumsum(used) - used, used)
+            full, row = (x[order][place <= most[row]] for x in (full, row))
             name = band[row].astype(np.uint64) << np.uint64(48) | (full - begin[row]).astype(np.uint64)
             out.append((row, mix(total[full] ^ mix(name))))
             # With so few buckets in use, two sets could agree in empty ones only. They still share
-            # one of their first shingles in the order of hashes.
-            for r in rows[np.bincount(row, minlength=len(sizes))[rows] <= self.differ[band[rows]]]:
-                first = values[at[r]:at[r + 1] - (sizes[r] * self.percent + 99) // 100 + 1]
+            # one of their first shingles in any order, so rare ones come first.
+            for r in np.flatnonzero((used <= most) & (sizes > 0)):
+                own = np.concatenate([values[at[r]:at[r + 1]][rare[at[r]:at[r + 1]]], values[at[r]:at[r + 1]][~rare[at[r]:at[r + 1]]]])
+                first = own[:sizes[r] - (sizes[r] * self.percent + 99) // 100 + 1]
                 out.append((np.full(len(first), r), mix(first ^ mix(np.array([~np.uint64(band[r])])))))
         return np.concatenate([x for x, _ in out]), np.concatenate([x for _, x in out])
 
 
+def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Slots that far more documents of the partition have a shingle in than chance would give."""
+    counts, total = np.zeros(BITS, np.uint32), 0
+    for part in pieces(batches):
+        values, _ = shingle_sets(part.column("text"), words)
+        np.add.at(counts, (values & np.uint64(BITS - 1)).astype(np.int64), 1)
+        total += len(values)
+    yield pa.record_batch([pa.array(np.flatnonzero(counts >= 16 + 4 * total // BITS))], names=["slot"])
+
+
 def _batch(kind: int, route: np.ndarray, tile: np.ndarray, doc: np.ndarray | pa.Array, other: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
     n = len(doc)
     route, tile, other, size = (pa.array(np.broadcast_to(x, n).astype(np.uint64).view(np.int64)) for x in (route, tile, other, size))
@@ -119,7 +142,7 @@ def _meet(kind: int, tile: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, pa.
     return order[first], _batch(kind, spread, tile[apart], doc[apart], smallest[apart], np.zeros(1))
 
 
-def _deal(batches: Iterator[pa.RecordBatch], words: int, bands: _Bands) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], words: int, bands: _Bands, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Document rows, what meets within the partition, and one row for each tile for others to meet."""
     seen: dict[int, int] = {}
     tiles, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -141,7 +164,7 @@ def _deal(batches: Iterator[pa.RecordBatch], words: int, bands: _Bands) -> Itera
                 equal_digest.append(digests[r])
                 equal_doc.append(int(doc[r]))
         keep = np.repeat(new, sizes)
-        row, tile = bands.tiles(values[keep], np.concatenate([[0], np.cumsum(np.where(new, sizes, 0))]))
+        row, tile = bands.tiles(values[keep], np.concatenate([[0], np.cumsum(np.where(new, sizes, 0))]), common)
         tiles.append(tile)
         docs.append(doc[row])
     if equal_doc:
@@ -300,8 +323,8 @@ def _contract(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterato
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """Connected components, with the edges of each partition contracted before any are shuffled."""
-    known = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL")
+    """Connected components, of few edges for each node: those of a node meet and are contracted first."""
+    known = edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL").repartition("src")
     return connected_components(known.mapInArrow(_contract, "src long, dst long"))
 
 
@@ -319,7 +342,8 @@ def _links(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -
 def _group(docs: DataFrame, words: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
     """The rows that documents were dealt out as, and ``(id, component)`` of those with links. Both are checkpointed."""
     bands = _Bands(percent)
-    found = (docs.mapInArrow(partial(_deal, words=words, bands=bands), _ROWS)
+    common = bit_array(docs.mapInArrow(partial(_frequent, words=words), "slot long"))
+    found = (docs.mapInArrow(partial(_deal, words=words, bands=bands, common=common), _ROWS)
              .repartition("route").mapInArrow(_gather, _ROWS).checkpoint())
     edges = found.filter(F.col("kind") != _DOCUMENT).select("kind", F.col("doc").alias("src"), F.col("other").alias("dst"))
     equal = edges.filter(F.col("kind") == _EQUAL).drop("kind")
