@@ -38,7 +38,15 @@ from strata.sources.tables import (
     read_table,
     stream_table,
 )
-from strata.streaming.ingest import BATCH_ID, drain, entity_outputs, ingest_landing, read_output, route_stream
+from strata.streaming.ingest import (
+    BATCH_ID,
+    account_files,
+    drain,
+    entity_outputs,
+    ingest_landing,
+    read_output,
+    route_stream,
+)
 
 # Landing entity -> the table that holds its rows when they don't come as files.
 FEEDS = {"patients": PATIENT_FEED, "claims": CLAIM_FEED, "medical_events": MEDICAL_EVENT_FEED}
@@ -132,7 +140,10 @@ class Staged:
         else:
             df.write.parquet(self.path(name))
         self.columns[name] = df.columns
-        return self.publisher.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        written = self.publisher.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        if month_of and written.isEmpty():  # no months, no files, and so no columns to read
+            df.limit(0).write.mode("overwrite").parquet(self.path(name))
+        return written
 
     def publish(self) -> dict[str, DataFrame]:
         return {name: self.publisher.register(name, self.path(name), cols) for name, cols in self.columns.items()}
@@ -156,56 +167,86 @@ def ingest_bronze(spark: SparkSession, data_dir: str, root: str, cfg: RunConfig,
     drain(queries)
 
 
-def rescued_since(spark: SparkSession, bronze_root: str, before: dict[str, int]) -> DataFrame:
-    """Misfit landing lines of the micro-batches after those in ``before``."""
-    return reduce(DataFrame.union, [
-        spark.read.parquet(os.path.join(bronze_root, f"{entity}_rescued")).filter(F.col(BATCH_ID) > before[entity])
-        .select("_file_path", "line") for entity in FEEDS])
+def judged_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """For each entity the last micro-batch whose misfit lines the publish gate has seen; -1 before the first.
+
+    A run that stops before its gate leaves this as it was, so that the next one still counts its misfits.
+    """
+    path, seen = os.path.join(root, "gate_runs"), dict.fromkeys(FEEDS, -1)
+    if path_exists(spark, path):
+        seen |= {r["entity"]: r["batch"] for r in spark.read.parquet(path).groupBy("entity").agg(F.max("batch").alias("batch")).collect()}
+    return seen
 
 
-def last_batches(spark: SparkSession, bronze_root: str) -> dict[str, int]:
-    """Number of the last micro-batch of each rescue table; -1 before the first run."""
-    last = {}
-    for entity in FEEDS:
-        path = os.path.join(bronze_root, f"{entity}_rescued")
-        last[entity] = -1
-        if path_exists(spark, path):
-            folders = spark.read.parquet(path).inputFiles()
-            last[entity] = max(int(f.split(f"{BATCH_ID}=")[1].split("/")[0]) for f in folders)
-    return last
+def rescued_since(spark: SparkSession, bronze_root: str, judged: dict[str, int]) -> DataFrame:
+    """``entity, batch, line`` of misfit landing lines in later micro-batches than those in ``judged``."""
+    return reduce(DataFrame.union, [
+        spark.read.parquet(os.path.join(bronze_root, f"{entity}_rescued")).filter(F.col(BATCH_ID) > judged[entity])
+        .select(F.lit(entity).alias("entity"), F.col(BATCH_ID).alias("batch"), "line") for entity in FEEDS])
 
 
 def rule_counts(spark: SparkSession, bronze_root: str, built: dict[str, DataFrame], cfg: RunConfig) -> DataFrame:
     """``table_name, rule, action, passed, failed`` of the rules of every layer, over all rows so far."""
     reports = {f"bronze_{entity}": read_output(spark, bronze_root, f"bronze_{entity}_rule_counts") for entity in FEEDS} | {
-        "bronze_identity": rule_report(read_output(spark, bronze_root, "identity_landing"), identity.bronze_rules(cfg)),
         "silver_patients": rule_report(patients.silver_candidates(built["bronze_patients"], cfg), patients.silver_rules()),
         "silver_claims": claims.silver_rule_counts(built["bronze_claims"], built["silver_patients"], cfg),
         "silver_medical_events": rule_report(built["silver_medical_events"], events.silver_rules(cfg)),
-        "resolved_identity": rule_report(built["resolved_identity"], identity.resolved_rules()),
     }
+    if "resolved_identity" in built:
+        reports["bronze_identity"] = rule_report(read_output(spark, bronze_root, "identity_landing"), identity.bronze_rules(cfg))
+        reports["resolved_identity"] = rule_report(built["resolved_identity"], identity.resolved_rules())
     rows = reduce(DataFrame.unionByName, [report.withColumn("table_name", F.lit(name)) for name, report in reports.items()])
     return rows.groupBy("table_name", "rule", "action").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
-def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, database: str = "strata",
-                landing_root: str | None = None) -> DataFrame:
-    """One scheduled run; returns ``table_name, rows`` for every table it published."""
-    bronze_root = os.path.join(root, "bronze")
-    before = last_batches(spark, bronze_root) if landing_root else {}
-    ingest_bronze(spark, data_dir, root, cfg, landing_root)
-    pub = Publisher(spark, root, database)
+def build_silver(pub: Publisher, bronze_root: str, cfg: RunConfig) -> dict[str, DataFrame]:
+    """Registers the bronze tables and rebuilds silver from them."""
     built: dict[str, DataFrame] = {}
-
     for entity in FEEDS:
         for name in (f"bronze_{entity}", f"bronze_{entity}_quarantine"):
-            built[name] = pub.register(name, os.path.join(bronze_root, name), read_output(spark, bronze_root, name).columns)
-
+            built[name] = pub.register(name, os.path.join(bronze_root, name), read_output(pub.spark, bronze_root, name).columns)
     built["silver_patients"] = pub.publish("silver_patients", patients.silver_patients(built["bronze_patients"], cfg))
     built["silver_claims"] = pub.publish("silver_claims",
                                          claims.silver_claims(built["bronze_claims"], built["silver_patients"], cfg))
     built["silver_medical_events"] = pub.publish(
         "silver_medical_events", events.silver_events(built["bronze_medical_events"], built["silver_patients"], cfg))
+    return built
+
+
+def stage_gold(staged: Staged, built: dict[str, DataFrame], rescued: DataFrame) -> None:
+    """Writes the gold tables and checks them; ``rescued`` are misfit rows that may not be published."""
+    dimension = staged.write("gold_patients", gold.patient_dimension(built["silver_patients"]))
+    claims_fact = staged.write("gold_claims", gold.claims_fact(built["silver_claims"], dimension), "claim")
+    events_fact = staged.write("gold_medical_events", gold.events_fact(built["silver_medical_events"], dimension), "event")
+    gold.enforce_publish_checks(gold.publish_checks(dimension, claims_fact, events_fact, rescued))
+
+
+def refresh_from_files(spark: SparkSession, landing_root: str, cfg: RunConfig, root: str, database: str = "strata") -> DataFrame:
+    """One scheduled run from landing files to gold; returns an account of every file ever ingested.
+
+    Takes the unseen CSV and JSON files of ``landing_root``, sets misfit lines aside as raw text, and rebuilds
+    silver and gold from bronze. Misfit lines never enter bronze, so they don't keep gold from being
+    published; a broken rule of a gold table does. The account has one row per file and is described at
+    :func:`~strata.streaming.ingest.account_files`. A restart takes up where the last run stopped.
+    """
+    bronze_root = os.path.join(root, "bronze")
+    drain(ingest_landing(spark, landing_root, bronze_root, os.path.join(root, "_checkpoints"), cfg))
+    pub = Publisher(spark, root, database)
+    built = build_silver(pub, bronze_root, cfg)
+    staged = Staged(pub)
+    stage_gold(staged, built, spark.createDataFrame([], "line string"))
+    built |= staged.publish()
+    pub.publish("rule_counts", rule_counts(spark, bronze_root, built, cfg))
+    return account_files(spark, bronze_root)
+
+
+def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, database: str = "strata",
+                landing_root: str | None = None) -> DataFrame:
+    """One scheduled run; returns ``table_name, rows`` for every table it published."""
+    bronze_root = os.path.join(root, "bronze")
+    ingest_bronze(spark, data_dir, root, cfg, landing_root)
+    pub = Publisher(spark, root, database)
+    built = build_silver(pub, bronze_root, cfg)
 
     # Gold and identity: write once, check what was written, then publish all of it.
     staged = Staged(pub)
@@ -213,12 +254,14 @@ def run_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig, root: str, d
                                    identity.bronze_identity(read_output(spark, bronze_root, "identity_landing"), cfg))
     resolved = staged.write("resolved_identity", identity.resolved_identity(bronze_identity, cfg))
     identity.check_resolved(resolved)
-    dimension = staged.write("gold_patients", gold.patient_dimension(built["silver_patients"]))
-    claims_fact = staged.write("gold_claims", gold.claims_fact(built["silver_claims"], dimension), "claim")
-    events_fact = staged.write("gold_medical_events", gold.events_fact(built["silver_medical_events"], dimension), "event")
-    rescued = (rescued_since(spark, bronze_root, before) if landing_root
-               else spark.createDataFrame([], "line string"))  # typed tables have no misfit lines
-    gold.enforce_publish_checks(gold.publish_checks(dimension, claims_fact, events_fact, rescued))
+    if landing_root:
+        rescued = rescued_since(spark, bronze_root, judged_batches(spark, root))
+        try:
+            stage_gold(staged, built, rescued)
+        finally:
+            rescued.groupBy("entity").agg(F.max("batch").alias("batch")).write.mode("append").parquet(os.path.join(root, "gate_runs"))
+    else:
+        stage_gold(staged, built, spark.createDataFrame([], "line string"))  # typed tables have no misfit lines
     enriched = staged.write("enriched_identity", identity.enrich_relationships(
         resolved, read_table(spark, data_dir, IDENTITY_LINKS), cfg))
     staged.write("gold_identity_metrics", identity.identity_metric_rows(enriched))
