@@ -60,15 +60,24 @@ def write_fact(df: DataFrame, path: str, year_col: str, month_col: str) -> None:
      .write.mode("overwrite").partitionBy(year_col, month_col).parquet(path))
 
 
-def publish_checks(dimension: DataFrame, claims: DataFrame, events: DataFrame, rescued_rows: DataFrame) -> DataFrame:
-    """One row per fail-level gold check: ``check, violations, passed``."""
+def dimension_violations(dimension: DataFrame) -> DataFrame:
+    """``check, v`` of the fail rules of the patient dimension."""
     ill_timed = F.col("effective_from").isNull() | F.coalesce(F.col("effective_to") <= F.col("effective_from"), F.lit(False))
     patients = dimension.agg(
         (F.count_if("is_current") - F.countDistinct(F.when(F.col("is_current"), F.col("patient_id")))).alias("current_patient_unique"),
         F.count_if(ill_timed).alias("interval_valid"),
         F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("bigint").alias("patients_present"))
+    return patients.unpivot([], ["current_patient_unique", "interval_valid", "patients_present"], "check", "v")
+
+
+def _told(violations: DataFrame) -> DataFrame:
+    return violations.select("check", F.col("v").cast("bigint").alias("violations"), (F.col("v") == 0).alias("passed"))
+
+
+def publish_checks(dimension: DataFrame, claims: DataFrame, events: DataFrame, rescued_rows: DataFrame) -> DataFrame:
+    """One row per fail-level gold check: ``check, violations, passed``."""
     parts = [
-        patients.unpivot([], ["current_patient_unique", "interval_valid", "patients_present"], "check", "v"),
+        dimension_violations(dimension),
         claims.agg((F.count(F.lit(1)) - F.countDistinct("claim_id")).alias("v"))
         .select(F.lit("claims_unique").alias("check"), "v"),
         events.agg((F.count(F.lit(1)) - F.countDistinct("event_id")).alias("v"))
@@ -78,7 +87,24 @@ def publish_checks(dimension: DataFrame, claims: DataFrame, events: DataFrame, r
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("check", F.col("v").cast("bigint").alias("violations"), (F.col("v") == 0).alias("passed"))
+    return _told(out)
+
+
+def merge_patient_history(stored: DataFrame, silver_patients: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored dimension after new silver rows have come in, late ones included.
+
+    Only patients in ``delivered`` are worked on: their history is built anew from all their rows in
+    ``silver_patients``, as equal versions that a late row parts were stored as one. All other patients
+    keep their stored versions.
+    """
+    touched = delivered.select("patient_id").distinct()
+    rebuilt = patient_dimension(silver_patients.join(touched, "patient_id", "left_semi"))
+    return stored.join(touched, "patient_id", "left_anti").select(*DIMENSION_COLUMNS).unionByName(rebuilt)
+
+
+def enforce_dimension(dimension: DataFrame) -> None:
+    """Raises :class:`RuleViolation` if a fail rule of the patient dimension is broken."""
+    enforce_publish_checks(_told(dimension_violations(dimension)))
 
 
 def enforce_publish_checks(checks: DataFrame) -> None:

@@ -14,6 +14,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.graph import connected_components, reachable_within, with_component_size
 from strata.operators.rules import DROP, FAIL, WARN, Rule, expect_or_drop, expect_or_fail, rule_report
 from strata.operators.similarity import edit_distance_pairs
+from strata.operators.timeline import best_in_force
 from strata.sources.schemas import IDENTITY_PAYLOAD, IDENTITY_RECORD
 from strata.sources.tables import IDENTITY_LINKS, IDENTITY_RECORDS, PATIENT_FEED, read_table
 
@@ -334,6 +335,15 @@ def identity_survivors_by_confidence(spark: SparkSession, data_dir: str, as_of=D
                                                           "identity_resolution_id", "calc", "effective_from")
 
 
+def identity_record_timeline(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which identity record is in force for each entity and record type, and when, without overlaps.
+
+    At each instant it is the valid record of highest confidence, then the latest one, then the smallest id.
+    """
+    scored = load_bronze_identity(spark, data_dir, _cfg(as_of)).withColumn("calc", calculated_confidence())
+    return best_in_force(scored, ["entity_id", "identity_resolution_type"], "effective_from", "effective_to", "identity_resolution_id", "calc")
+
+
 def enriched_identity_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return load_enriched(spark, data_dir, _cfg(as_of))
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
+from strata.operators.change_feed import change_feed
 from strata.operators.rules import rule_report
 from strata.plans import claims, events, gold, identity, patients
 from strata.session import work_dir
@@ -294,3 +295,28 @@ def medallion_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     root = output_dir or work_dir(spark, "medallion")
     return run_refresh(spark, data_dir, cfg, root, landing_root=landing_root)
 
+
+
+def gold_patient_history_merge(spark: SparkSession, data_dir: str, t1="2024-01-01T00:00:00Z", as_of=DEFAULT_AS_OF,
+                               output_dir: str | None = None, database: str = "strata_merge") -> DataFrame:
+    """Merges the patient rows delivered from ``t1`` on into the dimension of those before, and publishes it.
+
+    Returns one row per version that this changed: ``patient_id, effective_from, _change_type,
+    changed_columns, effective_to, is_current``. The merged table equals one built from all rows. A
+    broken fail rule raises :class:`~strata.operators.rules.RuleViolation` and publishes nothing.
+    """
+    cfg, start = RunConfig(as_of=as_of), F.lit(RunConfig(as_of=t1).as_of)
+    feed = read_table(spark, data_dir, PATIENT_FEED)
+    pub = Publisher(spark, output_dir or work_dir(spark, "history"), database)
+
+    def silver(rows: DataFrame) -> DataFrame:
+        return patients.silver_patients(patients.bronze_patients(rows, cfg), cfg)
+
+    stored = Staged(pub).write("gold_patients", gold.patient_dimension(silver(feed.filter(F.col("_ingested_at") < start))))
+    delivered = silver(feed.filter(F.col("_ingested_at") >= start))
+    staged = Staged(pub)
+    merged = staged.write("gold_patients", gold.merge_patient_history(stored, silver(feed), delivered))
+    gold.enforce_dimension(merged)
+    staged.publish()
+    key = ["patient_id", "effective_from"]
+    return change_feed(stored, merged, key, [c for c in gold.DIMENSION_COLUMNS if c not in key], values=["effective_to", "is_current"])
