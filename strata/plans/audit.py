@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, RunConfig
 from strata.operators.change_feed import change_feed
 from strata.operators.integrity import orphan_rows
+from strata.operators.pii import scan_columns
 from strata.plans.reports import PATIENT_FEED_COLUMNS, snapshot_at
 from strata.sources.tables import PATIENT_FEED, read_table
 
@@ -104,3 +106,16 @@ def patient_change_feed(spark: SparkSession, data_dir: str, t1=dt.datetime(2024,
     old, new = snapshot_at(feed, RunConfig(as_of=t1).as_of), snapshot_at(feed, RunConfig(as_of=t2).as_of)
     compare = [c for c in [*PATIENT_FEED_COLUMNS, "versions"] if c not in ("patient_id", "_ingested_at", "_file_name")]
     return change_feed(old, new, ["patient_id"], compare)
+
+
+def pii_column_scan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Identifiers left in every text column of the bronze, silver and gold tables, clean columns included."""
+    from strata.plans.layers import Layers
+
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of))
+    tables = {
+        "bronze_patients_ingest": layers.bronze_patients, "bronze_claims_ingest": layers.bronze_claims, "bronze_medical_events_ingest": layers.bronze_events,
+        "silver_patients_build": layers.silver_patients, "silver_claims_build": layers.silver_claims, "silver_medical_events_build": layers.silver_events,
+        "gold_patient_history": layers.dimension, "gold_claims_fact": layers.claims_fact, "gold_medical_events_fact": layers.events_fact,
+    }
+    return reduce(DataFrame.union, [scan_columns(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()])
