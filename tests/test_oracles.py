@@ -15,7 +15,7 @@ from strata.plans.oracles import ORACLE_SQL
 
 MODULES = ["strata.plans.patients", "strata.plans.claims", "strata.plans.events", "strata.plans.reports",
            "strata.plans.gold", "strata.plans.identity", "strata.plans.analytics", "strata.plans.audit",
-           "strata.plans.landing", "strata.streaming.identity_refresh", "strata.streaming.alerts"]
+           "strata.plans.landing", "strata.plans.care", "strata.streaming.identity_refresh", "strata.streaming.alerts"]
 TABLES = ["patient_feed", "claim_feed", "medical_event_feed", "identity_records", "identity_links", "job_runs",
           "landing_lines"]
 
