@@ -1,11 +1,11 @@
 """Previous and next rows in a per-key ordered sequence, without gathering a key in one task.
 
 A plain ``lag`` / ``lead`` window partitioned by key sends every row of a key to one task; one
-patient monitored for months can hold a large share of a table. Here the window is partitioned by
-``(key, day)`` instead, so a hot key spreads over its days. Rows whose neighbour lies on another day
-take it from a small per-``(key, day)`` summary: the last ``lags`` and first ``leads`` rows of each
-day, with the neighbouring days' summaries found by a window over one row per ``(key, day)``
-(bounded by the number of active days of a key, not its row count) and joined back on ``(key, day)``.
+patient monitored for months can hold a large share of a table. Here a first window is partitioned by
+``(key, day)``, so a hot key spreads over its days. It finds all neighbours within a day. Only the few
+rows at either end of a day can have neighbours on other days: a second window brings these of one key
+together, while all other rows keep to their day. So the input is read once, and what meets in one task
+follows the number of a key's active days, not of its rows.
 
 The ordering is ``day`` (a date, NULLs excluded by the caller) then a tie-break column, ascending.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,60 +24,14 @@ def with_neighbours(df: DataFrame, key: str, day: str, tie: str, cols: Sequence[
 
     Neighbours are taken in the order (``day``, ``tie``) within ``key``; missing neighbours are NULL.
     """
-    cols = list(cols)
-    in_day = Window.partitionBy(key, day).orderBy(F.col(tie).asc())
-    whole_day = Window.partitionBy(key, day)
-    payload = F.struct(*[F.col(c) for c in cols])
-    rows = (df.withColumn("__payload", payload)
-            .withColumn("__pos", F.row_number().over(in_day))
-            .withColumn("__from_end", (F.count(F.lit(1)).over(whole_day) - F.col("__pos") + 1).cast("int")))
-    rows = rows.withColumns({
-        **{f"__in_lag{j}": F.lag("__payload", j).over(in_day) for j in range(1, lags + 1)},
-        **{f"__in_lead{j}": F.lead("__payload", j).over(in_day) for j in range(1, leads + 1)},
-    })
-
-    # Per (key, day): the last `lags` and first `leads` payloads, in order.
-    def edge(cond: Column) -> Column:
-        picked = F.collect_list(F.when(cond, F.struct(F.col(tie).alias("t"), F.col("__payload").alias("p"))))
-        return F.transform(F.sort_array(picked), lambda s: s["p"])
-
-    summary = rows.groupBy(key, day).agg(edge(F.col("__from_end") <= lags).alias("__tail"),
-                                         edge(F.col("__pos") <= leads).alias("__head"))
-    by_day = Window.partitionBy(key).orderBy(F.col(day).asc())
-    context_cols = {}
-    if lags:
-        before = F.flatten(F.collect_list("__tail").over(by_day.rowsBetween(-lags, -1)))
-        context_cols["__before"] = F.slice(before, F.greatest(F.size(before) - F.lit(lags) + 1, F.lit(1)), lags)
-    if leads:
-        after = F.flatten(F.collect_list("__head").over(by_day.rowsBetween(1, leads)))
-        context_cols["__after"] = F.slice(after, 1, leads)
-    out = rows
-    if context_cols:
-        context = summary.select(key, day, *[v.alias(k) for k, v in context_cols.items()])
-        out = rows.join(context, [key, day], "left")
-
-    for j in range(1, lags + 1):
-        # Inside the day when j < position; else counted back from the end of the previous rows.
-        back = F.greatest(F.lit(j) - F.col("__pos") + 1, F.lit(1))
-        from_before = F.when(F.size("__before") >= back, F.element_at("__before", -back))
-        out = out.withColumn(f"__lag{j}", F.when(F.col("__pos") > j, F.col(f"__in_lag{j}")).otherwise(from_before))
-    for j in range(1, leads + 1):
-        # Inside the day when j < rows left in the day; else counted on into the following rows.
-        spill = F.greatest(F.lit(j) - F.col("__from_end") + 1, F.lit(1))
-        from_after = F.when(F.size("__after") >= spill, F.element_at("__after", spill))
-        out = out.withColumn(f"__lead{j}",
-                             F.when(F.col("__from_end") > j, F.col(f"__in_lead{j}")).otherwise(from_after))
-
-    named: dict[str, Column] = {}
-    for j in range(1, lags + 1):
-        for c in cols:
-            named[f"{c}_lag{j}"] = F.col(f"__lag{j}.{c}")
-    for j in range(1, leads + 1):
-        for c in cols:
-            named[f"{c}_lead{j}"] = F.col(f"__lead{j}.{c}")
-    # Payload columns are read back from the payload, so the summary branch and the row branch need
-    # the same input columns and Spark can reuse one shuffle of the input for both (it does so when
-    # adaptive execution is off; with it on, the two branches currently shuffle separately).
-    passthrough = [F.col("__payload")[c].alias(c) if c in cols and c not in (key, day, tie) else F.col(c)
-                   for c in df.columns]
-    return out.select(*passthrough, *[v.alias(k) for k, v in named.items()])
+    steps = {f"lag{j}": (F.lag, j) for j in range(1, lags + 1)} | {f"lead{j}": (F.lead, j) for j in range(1, leads + 1)}
+    reach, payload = max(lags, leads), F.struct(*cols)
+    in_day = Window.partitionBy(key, day).orderBy(tie)
+    at_end = F.lag(F.lit(1), reach).over(in_day).isNull() | F.lead(F.lit(1), reach).over(in_day).isNull()
+    rows = df.withColumns({"__pos": F.row_number().over(in_day), "__inner_day": F.when(~at_end, F.col(day)),
+                           **{f"__{name}": step(payload, j).over(in_day) for name, (step, j) in steps.items()}})
+
+    # The ends of a day hold `reach` rows each, so the nearest rows of an end are next to it here as well.
+    across = Window.partitionBy(key, "__inner_day").orderBy(day, "__pos")
+    found = rows.withColumns({f"__{name}": F.coalesce(f"__{name}", step(payload, j).over(across)) for name, (step, j) in steps.items()})
+    return found.select(*df.columns, *(F.col(f"__{name}.{c}").alias(f"{c}_{name}") for name in steps for c in cols))

@@ -123,23 +123,23 @@ def amount_band(amount: Column) -> Column:
     return expr
 
 
-def patient_overview(current: DataFrame, claims: DataFrame, events: DataFrame, stay_rows: DataFrame,
-                     trends: DataFrame) -> DataFrame:
+def patient_overview(current: DataFrame, claims: DataFrame, events: DataFrame, stay_rows: DataFrame) -> DataFrame:
     """One row per current patient with encounter, stay, claim and blood pressure summaries.
 
     Every fact is aggregated to one row per patient before it is joined, so the joins are one-to-one.
     """
+    systolic, diastolic = blood_pressure()
+    read_at = F.when(F.col("event_date").isNotNull() & systolic.isNotNull() & diastolic.isNotNull(), F.struct("event_date", "event_id"))
     ev = events.groupBy("patient_id").agg(F.max("event_date").alias("last_encounter_date"),
-                                          F.count_if(F.col("event_type") == "admission").cast("bigint").alias("admissions"))
+                                          F.count_if(F.col("event_type") == "admission").cast("bigint").alias("admissions"),
+                                          F.max_by(F.struct(systolic.alias("systolic"), diastolic.alias("diastolic")), read_at).alias("__bp"))
     st = (stay_rows.filter(F.col("stay_days").isNotNull()).groupBy("patient_id")
           .agg(F.avg("stay_days").alias("mean_stay_days")))
     cl = claims.groupBy("patient_id").agg(F.count(F.lit(1)).cast("bigint").alias("claim_count"),
                                           F.sum("claim_amount").alias("claim_total"))
-    bp = (trends.groupBy("patient_id")
-          .agg(F.max_by(F.struct("systolic", "diastolic"), F.struct("event_date", "event_id")).alias("__bp")))
     out = (current.select("patient_id", "region", "insurance_plan", "patient_risk_category")
            .join(ev, "patient_id", "left").join(st, "patient_id", "left")
-           .join(cl, "patient_id", "left").join(bp, "patient_id", "left"))
+           .join(cl, "patient_id", "left"))
     return out.select("patient_id", "region", "insurance_plan", "patient_risk_category", "last_encounter_date",
                       "admissions", "mean_stay_days",
                       F.coalesce("claim_count", F.lit(0)).cast("bigint").alias("claim_count"),
@@ -225,4 +225,4 @@ def patient_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, env: st
     layers = Layers(spark, data_dir, _cfg(as_of, env, salt))
     events = layers.events_fact
     current = layers.dimension.filter(F.col("is_current"))
-    return patient_overview(current, layers.claims_fact, events, stays(events), vital_trends(events))
+    return patient_overview(current, layers.claims_fact, events, stays(events))

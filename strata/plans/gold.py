@@ -33,20 +33,19 @@ def _month_parts(day: Column, prefix: str) -> dict[str, Column]:
     return {f"{prefix}_month": F.date_format(day, "yyyy-MM"), f"{prefix}_year": F.year(day).cast("int")}
 
 
-def claims_fact(silver_claims: DataFrame, patients: DataFrame) -> DataFrame:
-    """Claims whose patient has a dimension row (a semi join: several versions never multiply).
+def claims_fact(silver_claims: DataFrame, patients: DataFrame | None = None) -> DataFrame:
+    """Claims whose patient has a dimension row.
 
-    ``patients`` is the dimension or any table with the same patient ids. Every silver patient row
-    yields at least one version, so the silver patients themselves state the dimension's keys and the
-    fact need not wait for the type-2 history to be built.
+    Silver claims are of silver patients only, and each of these has at least one version. So the check against
+    ``patients`` (the dimension) is for claims that come from elsewhere or were stored before.
     """
-    kept = enforce_foreign_key(silver_claims, patients, "patient_id")
+    kept = silver_claims if patients is None else enforce_foreign_key(silver_claims, patients, "patient_id")
     return kept.withColumns(_month_parts(F.col("claim_date"), "claim")).select(*CLAIM_FACT_COLUMNS)
 
 
-def events_fact(silver_events: DataFrame, patients: DataFrame) -> DataFrame:
+def events_fact(silver_events: DataFrame, patients: DataFrame | None = None) -> DataFrame:
     """Clinical events whose patient has a dimension row; ``patients`` as in :func:`claims_fact`."""
-    kept = enforce_foreign_key(silver_events, patients, "patient_id")
+    kept = silver_events if patients is None else enforce_foreign_key(silver_events, patients, "patient_id")
     return kept.withColumns(_month_parts(F.col("event_date"), "event")).select(*EVENT_FACT_COLUMNS)
 
 

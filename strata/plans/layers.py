@@ -89,9 +89,9 @@ class Layers:
     @cached_property
     def claims_fact(self) -> DataFrame:
         from strata.plans.gold import claims_fact
-        return claims_fact(self.silver_claims, self.silver_patients)
+        return claims_fact(self.silver_claims)
 
     @cached_property
     def events_fact(self) -> DataFrame:
         from strata.plans.gold import events_fact
-        return events_fact(self.silver_events, self.silver_patients)
+        return events_fact(self.silver_events)

@@ -62,3 +62,10 @@ def test_sequences_partition_by_patient_and_day(spark, sf001):
     plan = plan_of(stays(Layers(spark, sf001, RunConfig()).events_fact))
     windows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
     assert windows and all("event_date" in line.split("Window [")[1] for line in windows)
+
+
+@pytest.mark.parametrize("module,name,scans", [("analytics", "length_of_stay", 2), ("gold", "gold_patient_history", 1), ("gold", "gold_claims_fact", 2),
+                                               ("analytics", "patient_360", 7)])
+def test_inputs_are_read_once_for_each_use(spark, sf001, module, name, scans):
+    plan = plan_of(getattr(importlib.import_module(f"strata.plans.{module}"), name)(spark, sf001))
+    assert plan.count("FileScan") <= scans
