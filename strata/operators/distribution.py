@@ -2,18 +2,21 @@
 outlier flags and approximate quantiles.
 
 All of them aggregate first (partial aggregation per task, then a shuffle of per-group states), so a
-dominant group never ships its rows to one place: counts merge as numbers, exact percentiles as
-value-frequency maps, and approximate percentiles as mergeable quantile sketches.
+dominant group never ships its rows to one place: counts merge as numbers, exact quantiles are found among
+ranges of counted values, and approximate percentiles merge as quantile sketches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
 
 def _lit_instant(value: dt.datetime | dt.date, as_timestamp: bool) -> Column:
     return F.lit(value).cast("timestamp" if as_timestamp else "date")
@@ -47,15 +50,50 @@ def window_drift(df: DataFrame, when: Column, bucket: Column, *, old: tuple, new
                          (F.sum("abs_diff").over(everything) / F.lit(2.0)).alias("tvd"))
 
 
+def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """``by`` columns and the array ``quantiles`` of each group's values; groups without values are left out.
+
+    Interpolates linearly between sorted values at position p * (n - 1), as ``percentile`` does. That function holds
+    all distinct values of a group in one buffer. Here values are counted first and parted into ranges in the order of
+    group and value. A value's rank is the number of rows in earlier ranges plus those before it in its own, so a
+    task holds one range, however large the group.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    # Written once, as a second evaluation could draw other borders between the ranges.
+    placed = counts.repartitionByRange(*by, "__value").withColumn("__range", F.spark_partition_id()).checkpoint()
+
+    ranges, group = Window.partitionBy(*by).orderBy("__range"), Window.partitionBy(*by)
+    sizes = placed.groupBy(*by, "__range").agg(F.sum("__n").alias("__size")).select(
+        *(F.col(c).alias(f"__by_{c}") for c in by), F.col("__range").alias("__of"),
+        (F.sum("__size").over(ranges) - F.col("__size")).alias("__before"), F.sum("__size").over(group).alias("__total"))
+    same = [F.col(c).eqNullSafe(F.col(f"__by_{c}")) for c in by]
+    in_range = Window.partitionBy(*by, "__range").orderBy("__value")
+    ranked = placed.join(sizes, reduce(Column.__and__, same, F.col("__range") == F.col("__of"))).withColumn(
+        "__end", F.col("__before") + F.sum("__n").over(in_range))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("__end")) & (rank >= F.col("__end") - F.col("__n")), F.col("__value")))
+
+    places = [F.lit(p) * (F.col("__total") - 1) for p in probabilities]
+    ends = ranked.groupBy(*by, "__total").agg(*(at(side(place)).alias(f"__{name}{i}") for i, place in enumerate(places)
+                                                for name, side in (("low", F.floor), ("high", F.ceil))))
+
+    def between(i: int, place: Column) -> Column:
+        low, high = F.col(f"__low{i}"), F.col(f"__high{i}")
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return ends.select(*by, F.array(*(between(i, place) for i, place in enumerate(places))).alias("quantiles"))
+
+
 def iqr_outliers(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
     """Add the group's exact quartiles ``q1, q3`` and ``is_outlier`` (beyond ``k`` interquartile ranges).
 
     Quartiles interpolate linearly between sorted values at position p * (n - 1). NULL group keys form
     their own group (a NULL-safe join brings the quartiles back).
     """
-    quartiles = df.groupBy(*by).agg(F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75))).alias("__q"))
-    quartiles = quartiles.select(*[F.col(c).alias(f"__by_{c}") for c in by],
-                                 F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
+    quartiles = exact_quantiles(df, value, by, [0.25, 0.75]).select(
+        *[F.col(c).alias(f"__by_{c}") for c in by], F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
     cond = None
     for c in by:
         term = F.col(c).eqNullSafe(F.col(f"__by_{c}"))

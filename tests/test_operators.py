@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.change_feed import change_feed
-from strata.operators.distribution import approx_quantiles, iqr_outliers, window_drift
+from strata.operators.dedup import latest_per_key, mark_latest
+from strata.operators.distribution import approx_quantiles, exact_quantiles, iqr_outliers, window_drift
 from strata.operators.graph import connected_components, reachable_within, with_component_size
 from strata.operators.history import active_at, join_as_of, scd2
 from strata.operators.rules import FAIL, Rule, RuleViolation, expect_or_fail, rule_report
@@ -215,3 +216,22 @@ def test_window_drift_tvd(spark):
     assert set(got) == {"x", "y"}
     assert got["x"]["old_share"] == pytest.approx(2 / 3) and got["y"]["new_share"] == pytest.approx(1.0)
     assert got["x"]["tvd"] == pytest.approx(2 / 3)
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    # One group holds most rows and one has a NULL key; values repeat, and some are NULL.
+    df = spark.range(5000).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE concat('g', id % 40) END AS g",
+        "CASE WHEN id % 11 > 0 THEN round(pow(pmod(xxhash64(id), 1000) / 100, 3), 2) END AS v").union(spark.sql("SELECT 'none', CAST(NULL AS double)"))
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.expr("percentile(v, array(0.0, 0.25, 0.5, 0.75, 0.9, 1.0)) AS q")).collect() if r.q}
+    got = {r.g: r.quantiles for r in exact_quantiles(df, "v", ["g"], [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]).collect()}
+    assert got.keys() == want.keys() and None in got and "hot" in got
+    assert all(got[g] == pytest.approx(want[g], rel=1e-12) for g in want)
+
+
+def test_mark_latest_marks_the_row_that_latest_per_key_keeps(spark):
+    df = spark.range(0, 3000, numPartitions=6).selectExpr("CASE WHEN id % 2 = 0 THEN 'hot' ELSE concat('k', id % 90) END AS k", "pmod(xxhash64(id), 500) AS v")
+    marked = mark_latest(df, ["k"], [F.col("v").desc()], "latest")
+    assert marked.count() == 3000
+    kept = [sorted(map(tuple, d.collect())) for d in (marked.filter("latest").drop("latest"), latest_per_key(df, ["k"], [F.col("v").desc()]))]
+    assert kept[0] == kept[1]
