@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return [status.getPath().getName() for status in found]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landing table; known tables are read with their declared schema (no footer inference)."""
     from strata.sources.schemas import TABLE_SCHEMAS

@@ -8,7 +8,8 @@ records of the key: each micro-batch only re-resolves the keys it touches.
 The maintained state is a Parquet table of the survivors of each micro-batch (original entity id and
 calculated confidence kept). A batch writes only its own folder, in proportion to the entities that it
 touches, and never changes what an earlier one wrote: a crash loses nothing, and a replay replaces just
-the folder of its batch. Reading the table picks the survivor among those of all batches and applies the
+the folder of its batch. Every ``MERGE_EVERY``-th batch also takes up the survivors before it, so that reading
+the table picks among those of the last few folders only, however long the stream has run. It then applies the
 MRN canonicalisation. As no two queries write to one folder, each group of source systems can have its
 own query and pace.
 """
@@ -31,8 +32,8 @@ from strata.plans.identity import (
     resolve_conflicts,
 )
 from strata.session import work_dir
-from strata.sources.tables import IDENTITY_RECORDS, stream_table
-from strata.streaming.ingest import drain, write_batch
+from strata.sources.tables import IDENTITY_RECORDS, folder_names, path_exists, stream_table
+from strata.streaming.ingest import BATCH_ID, drain, write_batch
 
 STATE_COLUMNS = [c for c in BRONZE_COLUMNS if c not in ("ingested_at", "version", "identity_resolution_hash",
                                                          "_pipeline_env")] + ["calc"]
@@ -40,13 +41,33 @@ STATE_COLUMNS = [c for c in BRONZE_COLUMNS if c not in ("ingested_at", "version"
 # Pace of each feed: admissions and health records as they come, laboratory records and others every hour.
 FEED_PACE = {"EHR_SYSTEM": "0 seconds", "ADT_SYSTEM": "0 seconds", "other": "1 hour"}
 
+# A batch whose number is one less than a multiple of this holds the survivors of all batches so far.
+MERGE_EVERY = 16
+
+
+def live_folders(spark: SparkSession, feed_path: str, before: int | None = None) -> list[str]:
+    """The folders that together hold all survivors of a feed, of batches with numbers under ``before`` if given.
+
+    They are the last finished one that took up all before it, and those after it.
+    """
+    names = [name for name in folder_names(spark, feed_path) if name.startswith(f"{BATCH_ID}=")]
+    batches = sorted(b for b in (int(name.partition("=")[2]) for name in names) if before is None or b < before)
+    paths = {b: os.path.join(feed_path, f"{BATCH_ID}={b}") for b in batches}
+    merged = next((b for b in reversed(batches) if (b + 1) % MERGE_EVERY == 0 and path_exists(spark, f"{paths[b]}/_SUCCESS")), -1)
+    return [paths[b] for b in batches if b >= merged]
+
 
 def start_identity_refresh(records: DataFrame, state_path: str, checkpoint: str, cfg: RunConfig, *,
                            feed: str = "all", processing_time: str | None = None) -> StreamingQuery:
     """Start the refresh of one feed; ``processing_time`` (e.g. '1 hour') or a triggered run."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         scored = bronze_identity(batch, cfg).withColumn("calc", calculated_confidence()).select(*STATE_COLUMNS)
-        write_batch(resolve_conflicts(scored, "recency"), os.path.join(state_path, f"_feed={feed}"), batch_id)
+        feed_path = os.path.join(state_path, f"_feed={feed}")
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            earlier = live_folders(batch.sparkSession, feed_path, before=batch_id)
+            if earlier:
+                scored = scored.union(batch.sparkSession.read.parquet(*earlier).select(*STATE_COLUMNS))
+        write_batch(resolve_conflicts(scored, "recency"), feed_path, batch_id)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -65,7 +86,9 @@ def start_feeds(records: DataFrame, state_path: str, checkpoint: str, cfg: RunCo
 
 def resolved_view(spark: SparkSession, state_path: str, cfg: RunConfig) -> DataFrame:
     """The published resolved identities: the best survivor among those of all micro-batches."""
-    survivors = resolve_conflicts(spark.read.parquet(state_path).select(*STATE_COLUMNS), "recency")
+    feeds = [os.path.join(state_path, name) for name in folder_names(spark, state_path) if name.startswith("_feed=")]
+    folders = [folder for feed in feeds for folder in live_folders(spark, feed)]
+    survivors = resolve_conflicts(spark.read.parquet(*folders).select(*STATE_COLUMNS), "recency")
     return canonical_entity(survivors).withColumn("resolved_at", F.lit(cfg.as_of).cast("timestamp")).select(*RESOLVED_COLUMNS)
 
 

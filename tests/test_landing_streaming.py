@@ -231,3 +231,20 @@ def test_json_ingest_stream_equals_batch_and_restarts_cleanly(spark, sf001, scra
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert "ssn" not in got.columns
+
+
+def test_identity_state_is_merged_every_few_batches(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(identity_refresh, "MERGE_EVERY", 3)
+    records = spark.read.parquet(os.path.join(sf001, "identity_records.parquet"))
+    landing, state, ckpt = (os.path.join(scratch, name) for name in ("landing", "state", "ckpt"))
+    records.repartition(8).write.parquet(landing)
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    start_identity_refresh(stream, state, ckpt, CFG).awaitTermination()
+    feed = os.path.join(state, os.listdir(state)[0])
+    folders = identity_refresh.live_folders(spark, feed)
+    assert [f.rpartition("=")[2] for f in folders] == ["5", "6", "7"]
+    # A merge that a crash left unfinished is not relied on.
+    os.rename(os.path.join(feed, "_batch_id=5", "_SUCCESS"), os.path.join(feed, "_batch_id=5", "_unfinished"))
+    assert len(identity_refresh.live_folders(spark, feed)) == 6
+    got, want = resolved_view(spark, state, CFG), I.resolved_identity(I.bronze_identity(records, CFG), CFG)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()
