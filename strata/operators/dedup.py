@@ -23,6 +23,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def mark_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """All rows, with a boolean ``name`` that is true for the one that :func:`latest_per_key` keeps.
+
+    The best row of each key and input partition is found first; only these meet, so that a key with very many
+    rows is not ranked in one task.
+    """
+    first = F.row_number().over(Window.partitionBy(*keys, "__part").orderBy(*order)) == 1
+    local = df.withColumn("__part", F.spark_partition_id()).withColumn("__first", first)
+    across = Window.partitionBy(*keys, F.when(~F.col("__first"), F.col("__part"))).orderBy(*order)
+    return local.withColumn(name, F.col("__first") & (F.row_number().over(across) == 1)).drop("__part", "__first")
+
+
 def with_key_counts(df: DataFrame, source: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Attach the number of ``source`` rows per key (an aggregate joined back on the key)."""
     counts = source.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(name))

@@ -1,4 +1,4 @@
-"""The course of care of each patient: episodes of care with their costs, and trends of lab values."""
+"""The course of care of patients: episodes with their costs, lab trends, readmissions and the daily census."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, RunConfig
 from strata.operators.sequence import with_neighbours
+from strata.plans.analytics import stays
 from strata.plans.layers import Layers
 
 # Tests that are read from result texts, and the units they are measured in.
@@ -63,6 +64,35 @@ def lab_trends(events: DataFrame) -> DataFrame:
         "event_id", "patient_id", "event_date", "test", "value", F.col("value_lag1").alias("previous_value"), (F.col("value") - F.col("value_lag1")).alias("value_change"))
 
 
+def readmissions(stay_rows: DataFrame, days: int = 30) -> DataFrame:
+    """Per month of discharge, the closed stays and how many had the patient's next admission within ``days`` days."""
+    following = with_neighbours(stay_rows, "patient_id", "admission_date", "admission_event_id", ["admission_date"], leads=1)
+    closed = following.filter(F.col("discharge_date").isNotNull())
+    months = closed.groupBy(F.date_format("discharge_date", "yyyy-MM").alias("discharge_month")).agg(
+        F.count(F.lit(1)).alias("discharges"), F.count_if(F.datediff("admission_date_lead1", "discharge_date") <= days).alias("readmissions"))
+    return months.withColumn("readmission_rate", F.lit(100.0) * F.col("readmissions") / F.col("discharges"))
+
+
+def inpatient_census(stay_rows: DataFrame, last_day: dt.date) -> DataFrame:
+    """Admissions, discharges, patients in hospital and stays without a known end, for each day up to ``last_day``.
+
+    Each stay changes the numbers on its first and last day only. So stays are summed up by day, and the one
+    running total goes over a row a day.
+    """
+    is_open = F.col("discharge_date").isNull()
+    start = F.struct(F.col("admission_date").alias("day"), F.lit(1).alias("admitted"), F.lit(0).alias("discharged"),
+                     (~is_open).cast("int").alias("inpatients"), is_open.cast("int").alias("unclosed"))
+    end = F.struct(F.col("discharge_date").alias("day"), F.lit(0).alias("admitted"), F.lit(1).alias("discharged"),
+                   F.lit(-1).alias("inpatients"), F.lit(0).alias("unclosed"))
+    names = ["admitted", "discharged", "inpatients", "unclosed"]
+    changes = stay_rows.select(F.inline(F.array(start, end))).filter("day IS NOT NULL").groupBy("day").agg(*(F.sum(c).alias(c) for c in names))
+    calendar = changes.agg(F.min("day").alias("first")).filter(F.col("first") <= F.lit(last_day)).select(
+        F.explode(F.sequence("first", F.lit(last_day))).alias("day"))
+    so_far = Window.orderBy("day")
+    told = calendar.join(changes, "day", "left").fillna(0, names)
+    return told.select("day", "admitted", "discharged", *(F.sum(c).over(so_far).alias(c) for c in ("inpatients", "unclosed")))
+
+
 def care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Episodes of care of every patient, parted by more than ``gap_days`` without clinical events."""
     layers = Layers(spark, data_dir, RunConfig(as_of=as_of))
@@ -72,3 +102,14 @@ def care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30, as_of=
 def lab_value_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Glucose, cholesterol and hemoglobin values in lab results, and their change from the previous one."""
     return lab_trends(Layers(spark, data_dir, RunConfig(as_of=as_of)).events_fact)
+
+
+def readmission_rates(spark: SparkSession, data_dir: str, days: int = 30, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of hospital discharges that another admission of the patient followed within ``days`` days, by month."""
+    return readmissions(stays(Layers(spark, data_dir, RunConfig(as_of=as_of)).events_fact), days)
+
+
+def daily_inpatient_census(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Patients admitted, discharged and in hospital on each day since the first admission."""
+    cfg = RunConfig(as_of=as_of)
+    return inpatient_census(stays(Layers(spark, data_dir, cfg).events_fact), cfg.as_of_date)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, DEFAULT_SALT, PIPELINE_VERSION, RunConfig
 from strata.functions.columns import code_list, good_id, non_empty, passes, recode, strict_date, weighted_presence
-from strata.operators.dedup import asc_nulls_last, latest_per_key
+from strata.operators.dedup import asc_nulls_last, latest_per_key, mark_latest
 from strata.operators.rules import DROP, WARN, Rule, expect_or_drop, rule_report
 from strata.sources.schemas import CLAIM_RAW
 from strata.sources.tables import CLAIM_FEED, read_table
@@ -142,9 +142,9 @@ def claim_quarantine_rows(raw: DataFrame, cfg: RunConfig, extra_columns: list[st
             .select(*QUARANTINE_COLUMNS, *(extra_columns or [])))
 
 
-def silver_claim_candidates(bronze: DataFrame, cfg: RunConfig) -> DataFrame:
-    """The latest delivery of each claim, typed and categorised, before the silver rules."""
-    shaped = bronze.select(
+def typed_claims(bronze: DataFrame, cfg: RunConfig, extra_columns: list[str] | None = None) -> DataFrame:
+    """Every delivery, typed and categorised."""
+    return bronze.select(
         "claim_id", "patient_id",
         F.col("_claim_amount_numeric").alias("claim_amount"),
         strict_date("claim_date").alias("claim_date"),
@@ -155,11 +155,18 @@ def silver_claim_candidates(bronze: DataFrame, cfg: RunConfig) -> DataFrame:
                default=F.lit(None).cast("string")).alias("claim_category"),
         "provider_id", "service_location",
         _ts(cfg.as_of).alias("processed_at"),
-        "_ingested_at", "_file_name", "diagnosis_code_valid",
+        "_ingested_at", "_file_name", "diagnosis_code_valid", *(extra_columns or []),
     )
-    return latest_per_key(shaped, ["claim_id"], [
-        F.col("_ingested_at").desc_nulls_last(), F.col("_file_name").desc_nulls_last(),
-        *asc_nulls_last(SILVER_COLUMNS)])
+
+
+def latest_first() -> list[Column]:
+    """The order in which the deliveries of a claim count."""
+    return [F.col("_ingested_at").desc_nulls_last(), F.col("_file_name").desc_nulls_last(), *asc_nulls_last(SILVER_COLUMNS)]
+
+
+def silver_claim_candidates(bronze: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The latest delivery of each claim, typed and categorised, before the silver rules."""
+    return latest_per_key(typed_claims(bronze, cfg), ["claim_id"], latest_first())
 
 
 def silver_rules() -> list[Rule]:
@@ -187,6 +194,22 @@ def silver_rule_counts(bronze: DataFrame, silver_patient_ids: DataFrame, cfg: Ru
     return rule_report(flagged, [*silver_rules(), Rule("known_patient", F.col("__known").isNotNull(), DROP)])
 
 
+def delivery_outcomes(feed: DataFrame, silver_patient_ids: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Every delivery with its ``outcome``: gold, or what kept it from there first.
+
+    That is quarantine (with its ``reasons``), a later delivery of the claim, a silver rule, or an unknown patient.
+    """
+    told = feed.withColumn("reasons", F.nullif(code_list(quarantine_reasons()), F.lit("")))
+    marked = mark_latest(typed_claims(bronze_claim_columns(told, cfg), cfg, ["reasons"]), ["claim_id"],
+                         [F.col("reasons").isNotNull().asc(), *latest_first()], "__picked")
+    known = silver_patient_ids.select("patient_id").distinct().withColumn("__known", F.lit(True))
+    outcome = F.when(F.col("reasons").isNotNull(), "quarantined").when(~F.col("__picked"), "superseded")
+    for rule, name in zip(silver_rules(), ["invalid_amount", "invalid_status", "invalid_diagnosis"], strict=True):
+        outcome = outcome.when(~rule.passed, name)
+    outcome = outcome.when(F.col("__known").isNull(), "unknown_patient").otherwise("gold")
+    return marked.join(known, "patient_id", "left").select("claim_id", "_file_name", "_ingested_at", outcome.alias("outcome"), "reasons")
+
+
 def bronze_quality_metrics(bronze: DataFrame) -> DataFrame:
     g = bronze.groupBy("_pipeline_env", "_file_name").agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -273,6 +296,14 @@ def silver_claim_rule_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     return silver_rule_counts(layers.bronze_claims, layers.silver_patients, layers.cfg)
 
 
+def claim_delivery_outcomes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What became of every delivered claim row, to explain claims that are missing from gold."""
+    from strata.plans.layers import Layers
+
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of))
+    return delivery_outcomes(layers.table(CLAIM_FEED), layers.silver_patients, layers.cfg)
+
+
 def latest_claim_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim: deliveries, first and last delivery time, latest standard status, distinct statuses.
 

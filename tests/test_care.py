@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from strata.plans.care import episodes, lab_trends
+from strata.plans.care import episodes, inpatient_census, lab_trends, readmissions
 
 
 def day(n):
@@ -29,3 +29,26 @@ def test_lab_values_and_their_changes(spark):
     found = sorted((r.event_id, r.test, r.value, r.previous_value, r.value_change) for r in lab_trends(df).collect())
     assert found == [("e1", "glucose", 105.0, None, None), ("e4", "cholesterol", 180.0, None, None), ("e4", "glucose", 99.5, 105.0, -5.5),
                      ("e5", "glucose", 101.25, 99.5, 1.75), ("e5", "hemoglobin", 13.5, None, None), ("e6", "glucose", 90.0, 101.25, -11.25)]
+
+
+def made_up_stays(spark):
+    rows = [("p", "a1", 1, 3), ("p", "a2", 3, 5), ("p", "a3", 35, None), ("p", "a4", 70, 70), ("q", "b1", 2, 4), ("q", "b2", 35, 36)]
+    return spark.createDataFrame([(p, a, day(s), day(e)) for p, a, s, e in rows],
+                                 "patient_id string, admission_event_id string, admission_date date, discharge_date date")
+
+
+def test_readmissions_follow_within_days(spark):
+    stays = made_up_stays(spark)
+    assert sorted(map(tuple, readmissions(stays).collect())) == [("2024-01", 3, 2, 200 / 3), ("2024-02", 1, 0, 0.0), ("2024-03", 1, 0, 0.0)]
+    assert {r.discharge_month: r.readmissions for r in readmissions(stays, 31).collect()} == {"2024-01": 3, "2024-02": 0, "2024-03": 0}
+
+
+def test_census_counts_each_day(spark):
+    stays = made_up_stays(spark)
+    got = {r.day: tuple(r)[1:] for r in inpatient_census(stays, day(36)).collect()}
+    assert sorted(got) == [day(n) for n in range(1, 37)]
+    rows = [(r.admission_date, r.discharge_date) for r in stays.collect()]
+    for n in range(1, 37):
+        assert got[day(n)] == (sum(s == day(n) for s, _ in rows), sum(e == day(n) for _, e in rows),
+                               sum(e is not None and s <= day(n) < e for s, e in rows), sum(e is None and s <= day(n) for s, e in rows)), n
+    assert inpatient_census(stays.limit(0), day(9)).count() == inpatient_census(stays, dt.date(2023, 1, 1)).count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from strata.config import RunConfig
 from strata.plans import claims as C
 from strata.plans import events as E
+from strata.plans import gold
 from strata.sources.schemas import CLAIM_RAW, MEDICAL_EVENT_RAW
 
 AS_OF = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
@@ -179,3 +180,16 @@ def test_split_laws_on_landing_tables(spark, data_root, folder):
     events = E.silver_medical_events_build(spark, d)
     assert events.count() == events.select("event_id").distinct().count()
     assert events.filter(F.col("medical_provider") != F.trim("medical_provider")).count() == 0
+
+
+def test_every_claim_delivery_has_one_outcome(spark, sf001, odd):
+    for folder in (sf001, odd):
+        got = C.claim_delivery_outcomes(spark, folder).persist()
+        found = {r.outcome: r["count"] for r in got.groupBy("outcome").count().collect()}
+        assert sum(found.values()) == spark.read.parquet(f"{folder}/claim_feed.parquet").count()
+        assert found["quarantined"] == C.claim_quarantine(spark, folder).count() == got.filter("reasons IS NOT NULL").count()
+        kept, fact = got.filter("outcome = 'gold'").select("claim_id"), gold.gold_claims_fact(spark, folder).select("claim_id")
+        assert sorted(kept.collect()) == sorted(fact.collect())
+        last = got.filter("outcome NOT IN ('quarantined', 'superseded')")
+        assert last.count() == last.select("claim_id").distinct().count() == got.filter("outcome != 'quarantined'").select("claim_id").distinct().count()
+        got.unpersist()
