@@ -142,3 +142,10 @@ def test_generated_health_profile(spark):
                F.min("charges").alias("min_charge")).first()
     assert 16 <= s["lo"] and s["hi"] <= 50 and abs(s["bmi"] - 28) < 0.5
     assert abs(s["kids"] - 1.2) < 0.05 and 0.1 < s["smoke"] < 0.4 and s["min_charge"] > 0
+
+
+def test_generated_data_comes_back_through_landing_files(spark, sf001):
+    got = {r.entity: r for r in G.synthetic_dataset_run(spark, sf001, n=300, seed=5).collect()}
+    assert got["patients"].generated == 300 and 600 <= got["claims"].generated <= 1500 and 900 <= got["medical_events"].generated <= 2400
+    for r in got.values():
+        assert r.generated == r.written == r.bronze and r.quarantined == r.orphans == 0 and r.per_patient == r.generated / 300
