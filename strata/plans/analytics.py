@@ -42,13 +42,17 @@ def stays(events: DataFrame) -> DataFrame:
                     F.when(closed, F.datediff("event_date_lead1", "event_date")).cast("int").alias("stay_days")))
 
 
+def pressure_readings(events: DataFrame) -> DataFrame:
+    """Dated events with a whole blood pressure reading."""
+    systolic, diastolic = blood_pressure()
+    return (events.filter(F.col("event_date").isNotNull())
+            .select("patient_id", "event_id", "event_date", systolic.alias("systolic"), diastolic.alias("diastolic"))
+            .filter(F.col("systolic").isNotNull() & F.col("diastolic").isNotNull()))
+
+
 def vital_trends(events: DataFrame) -> DataFrame:
     """Blood pressure readings per patient with change from the previous one and a three-reading mean."""
-    systolic, diastolic = blood_pressure()
-    readings = (events.filter(F.col("event_date").isNotNull())
-                .select("patient_id", "event_id", "event_date", systolic.alias("systolic"), diastolic.alias("diastolic"))
-                .filter(F.col("systolic").isNotNull() & F.col("diastolic").isNotNull()))
-    prev = with_neighbours(readings, "patient_id", "event_date", "event_id", ["systolic", "diastolic"], lags=2)
+    prev = with_neighbours(pressure_readings(events), "patient_id", "event_date", "event_id", ["systolic", "diastolic"], lags=2)
 
     def mean3(c: str) -> Column:
         vals = [F.col(c), F.col(f"{c}_lag1"), F.col(f"{c}_lag2")]

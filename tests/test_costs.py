@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from strata.plans.costs import double_billing, member_costs
+from strata.plans.costs import cost_completion, double_billing, member_costs
 
 UTC = dt.timezone.utc
 
@@ -34,3 +34,16 @@ def test_double_billing_leaves_out_the_dearest_claim(spark):
             ("c7", "q", day, "  ", "paid", "d1", 1.0), ("c8", "q", None, "G0439", "paid", "d1", 1.0), ("c9", "q", None, "G0439", "paid", "d1", 1.0)]
     claims = spark.createDataFrame(rows, "claim_id string, patient_id string, claim_date date, procedure_code string, claim_status string, provider_id string, claim_amount double")
     assert [tuple(r) for r in double_billing(claims).collect()] == [("p", day, "G0439", ["c1", "c2", "c3"], 2, 180.0)]
+
+
+def test_late_claims_complete_the_last_months(spark):
+    # Half of each month's amount arrives one month late, so the last month has half of it to come.
+    def claim(month, late):
+        return f"{month}-{late}", dt.date(2024, month, 20), 50.0
+
+    rows = [claim(m, late) for m in (1, 2, 3) for late in (0, 1)] + [("undated", None, 9.0)]
+    claims = spark.createDataFrame(rows, "claim_id string, claim_date date, claim_amount double")
+    first = [(f"{m}-{late}", dt.datetime(2024, m + late, 25, tzinfo=UTC)) for m in (1, 2, 3) for late in (0, 1)]
+    deliveries = spark.createDataFrame(first + [(c, t + dt.timedelta(days=60)) for c, t in first], "claim_id string, _ingested_at timestamp")
+    got = sorted(map(tuple, cost_completion(claims, deliveries, dt.datetime(2024, 4, 15, tzinfo=UTC)).collect()))
+    assert got == [("2024-01", 2, 100.0, 1.0, 100.0), ("2024-02", 2, 100.0, 1.0, 100.0), ("2024-03", 1, 50.0, 2.0, 100.0)]
