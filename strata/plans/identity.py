@@ -16,6 +16,7 @@ from strata.operators.rules import DROP, FAIL, WARN, Rule, expect_or_drop, expec
 from strata.operators.similarity import edit_distance_pairs
 from strata.operators.timeline import best_in_force
 from strata.sources.schemas import IDENTITY_PAYLOAD, IDENTITY_RECORD
+from strata.session import work_dir
 from strata.sources.tables import IDENTITY_LINKS, IDENTITY_RECORDS, PATIENT_FEED, read_table
 
 # Trust in each source system; any other source (NULL included) gets DEFAULT_TRUST.
@@ -41,6 +42,9 @@ ENRICHED_COLUMNS = ["identity_resolution_id", "entity_id", "entity_type", "ident
                     "relationship_count", "avg_related_confidence", "related_types", "centrality_score", "age_hours",
                     "enriched_attributes", "enrichment_timestamp"]
 
+# Payload fields that tell clinical facts about a patient.
+CLINICAL_ATTRIBUTES = ["diagnosis_code", "care_provider", "readmission_risk", "care_gap_days", "medication_adherence"]
+
 # Service-level thresholds of resolved identities.
 MIN_CONFIDENCE = 0.85
 MAX_AGE_HOURS = 4
@@ -440,3 +444,37 @@ def fuzzy_duplicate_patients(spark: SparkSession, data_dir: str, max_distance: i
     pairs = edit_distance_pairs(named, "patient_id", "dob", "full_name", max_distance)
     return pairs.select(F.col("id_a").alias("patient_a"), F.col("id_b").alias("patient_b"),
                         F.col("block").alias("date_of_birth"), F.col("distance").alias("name_distance"))
+
+
+def clinical_enrichment(current_patients: DataFrame, bronze: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Each patient with the most trusted value of every clinical attribute among their identity records in force.
+
+    Attributes are chosen each by itself: the record with the highest calculated confidence that has a value, then the
+    latest. All are minima of one aggregation, so a patient's records never meet in one place. Two different values
+    of an attribute mean that its smallest and greatest differ.
+    """
+    in_force = bronze.filter(F.col("effective_to").isNull() | (F.col("effective_to") > _ts(cfg.as_of)))
+    age = -F.unix_micros("effective_from")
+
+    def usable(name: str) -> Column:
+        return F.when(F.trim(f"data_{name}") != "", F.col(f"data_{name}"))
+
+    best = [F.min(F.when(usable(c).isNotNull(), F.struct((-calculated_confidence()).alias("doubt"), age.alias("age"), "identity_resolution_id", usable(c).alias("value"))))["value"]
+            .alias(c) for c in CLINICAL_ATTRIBUTES]
+    differ = F.array_compact(F.array(*(F.when(F.min(usable(c)) != F.max(usable(c)), c) for c in sorted(CLINICAL_ATTRIBUTES))))
+    told = in_force.filter(F.col("data_patient_id").isNotNull()).groupBy(F.col("data_patient_id").alias("patient_id")).agg(
+        F.countDistinct("identity_resolution_id").alias("records"), *best, differ.alias("conflicting_attributes"))
+    return current_patients.select("patient_id").join(told, "patient_id", "left").select(
+        "patient_id", F.coalesce("records", F.lit(0)).alias("records"), *CLINICAL_ATTRIBUTES,
+        F.coalesce("conflicting_attributes", F.array().cast("array<string>")).alias("conflicting_attributes"))
+
+
+def patient_identity_enrichment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Writes the current patients with their clinical attributes to ``<output_dir>/enriched_patients`` and returns them."""
+    from strata.plans.layers import Layers
+
+    layers = Layers(spark, data_dir, RunConfig(as_of=as_of))
+    enriched = clinical_enrichment(layers.dimension.filter("is_current"), layers.bronze_identity, layers.cfg)
+    path = f"{output_dir or work_dir(spark, 'enriched-patients')}/enriched_patients"
+    enriched.write.mode("overwrite").parquet(path)
+    return spark.read.schema(enriched.schema).parquet(path)

@@ -149,3 +149,20 @@ def test_generated_data_comes_back_through_landing_files(spark, sf001):
     assert got["patients"].generated == 300 and 600 <= got["claims"].generated <= 1500 and 900 <= got["medical_events"].generated <= 2400
     for r in got.values():
         assert r.generated == r.written == r.bronze and r.quarantined == r.orphans == 0 and r.per_patient == r.generated / 300
+
+
+def test_clinical_attributes_come_from_the_most_trusted_record_with_a_value(spark):
+    old = AS_OF - dt.timedelta(days=2)
+
+    def payload(code, gap=None, mrn="12345678"):
+        return ("p", mrn, code, "DR_1", None, None, None, gap, None)
+
+    best = record("IR_9", "E1", payload=payload(" ", "3"))
+    recs = spark.createDataFrame([best, best, record("IR_2", "E2", payload=payload("I10"), start=old), record("IR_3", "E3", payload=payload("J45")),
+                                  record("IR_1", "E4", src="LAB_SYSTEM", payload=payload("E11", "5"))], IDENTITY_RECORD)
+    patients = spark.createDataFrame([("p",), ("q",)], "patient_id string")
+    got = {r.patient_id: r for r in I.clinical_enrichment(patients, I.bronze_identity(recs, CFG), CFG).collect()}
+    p = got["p"]
+    assert (p.records, p.diagnosis_code, p.care_gap_days, p.care_provider, p.readmission_risk) == (4, "J45", "3", "DR_1", None)
+    assert p.conflicting_attributes == ["care_gap_days", "diagnosis_code"]
+    assert tuple(got["q"]) == ("q", 0, None, None, None, None, None, [])
