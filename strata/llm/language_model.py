@@ -2,15 +2,18 @@
 
 Counting is a chain of shuffles of packed arrays. Keys are 64-bit hashes, spread evenly, so a frequent
 word makes no hot partition. Each reducer writes one sorted array of its range of hashes to the shared
-folder. Workers map those files and look up words and n-grams by binary search; the system pages in
-what is read, so neither the driver nor a worker ever holds the model.
+folder; there are more ranges for more text, so that a task's memory stays the same. Workers map those
+files and look up words and n-grams by binary search; the system pages in what is read, so neither the
+driver nor a worker ever holds the model.
 
 The folder named by ``spark.checkpoint.dir`` must be mounted on all machines, as files are mapped.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
+import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +36,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _HELD = 1 << 21
 #: Text looked up at once; larger pieces share more of the pages they read.
 _PIECE = 1 << 21
+#: Bytes of training text for each range of hashes. A task holds the n-grams of one range.
+_RANGE = 1 << 24
+#: The ranges are counted in so many turns, as only the n-grams of one turn are shuffled at a time.
+_TURNS = 4
+#: Counts from this one on don't fit the byte that most are stored in.
+_HIGH = 255
 
 
 def _local(path: str) -> str:
@@ -51,6 +60,41 @@ def _save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(own, os.path.join(folder, f"{name}.npy"))
 
 
+def _save_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Writes one byte a count. Rows with a high count are in a second file, whole and after their number."""
+    counts = counts.reshape(len(counts), -1)
+    high = np.flatnonzero((counts >= _HIGH).any(axis=1))
+    _save(folder, f"{name}-high", np.column_stack([high, counts[high]]).astype(np.int64))
+    _save(folder, name, np.minimum(counts, _HIGH).astype(np.uint8))
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """An array in few bytes: the first byte of every row, then the second and so on, compressed."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T)
+    return planes.size.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(column: pa.ChunkedArray, kind: type, width: int = 1) -> list[np.ndarray]:
+    """The arrays of :func:`_squeezed` in a column, as rows of ``width`` values."""
+    out = []
+    for value in column:
+        data = value.as_buffer()
+        size = int.from_bytes(data[:8], "little")
+        planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), np.uint8).reshape(np.dtype(kind).itemsize * width, -1)
+        rows = np.ascontiguousarray(planes.T).view(kind)
+        out.append(rows if width > 1 else rows[:, 0])
+    return out
+
+
+def _gaps(keys: np.ndarray) -> np.ndarray:
+    """Sorted hashes as the distances between them, whose high bytes are zeros."""
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def _sorted_keys(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.cumsum(gaps, dtype=np.uint64) for gaps in _restored(column, np.uint64)])
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with their total counts."""
     if not len(keys):
@@ -70,12 +114,8 @@ def _pack(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     at = np.append(np.searchsorted(keys, _shard_starts(shards)), len(keys))
     full = np.flatnonzero(np.diff(at)).tolist()
     counts = counts.astype(np.int64)
-    return pa.record_batch([pa.array(full, pa.int32()), pa.array([keys[at[i]:at[i + 1]].tobytes() for i in full], pa.binary()),
-                            pa.array([counts[at[i]:at[i + 1]].tobytes() for i in full], pa.binary())], names=["shard", "keys", "counts"])
-
-
-def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    return pa.record_batch([pa.array(full, pa.int32()), pa.array([_squeezed(_gaps(keys[at[i]:at[i + 1]])) for i in full], pa.binary()),
+                            pa.array([_squeezed(counts[at[i]:at[i + 1]]) for i in full], pa.binary())], names=["shard", "keys", "counts"])
 
 
 def _with_ends(words: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,32 +136,46 @@ def _count_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.
 def _write_words(table: pa.Table, folder: str) -> pa.Table:
     """Writes a range of the vocabulary; tells its size and tokens."""
     shard = table.column("shard")[0].as_py()
-    keys, counts = _summed(_joined(table, "keys", np.uint64), _joined(table, "counts", np.int64))
+    keys, counts = _summed(_sorted_keys(table.column("keys")), np.concatenate(_restored(table.column("counts"), np.int64)))
     _save(folder, f"words-{shard}", keys)
-    _save(folder, f"word-counts-{shard}", counts)
+    _save_counts(folder, f"word-counts-{shard}", counts)
     return pa.table({"shard": pa.array([shard], pa.int32()), "n": [len(keys)], "total": [int(counts.sum())]})
 
 
 class _Files:
     """Sorted arrays of hash ranges, mapped when first needed."""
 
-    def __init__(self, folder: str, sizes: dict[int, int], shards: int, keys: str, counts: str, columns: int = 0):
+    def __init__(self, folder: str, sizes: dict[int, int], shards: int, keys: str, counts: str, columns: int = 1):
         self.folder, self.sizes, self.keys, self.counts = folder, sizes, keys, counts
-        self.shape = (columns,) if columns else ()
+        self.columns = columns
         self.starts = _shard_starts(shards)
         self.base = np.concatenate([[0], np.cumsum([sizes.get(i, 0) for i in range(shards)])])
         self.open: dict[str, np.ndarray] = {}
 
     def map(self, name: str) -> np.ndarray:
         if name not in self.open:
-            self.open[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
+            with open(os.path.join(self.folder, f"{name}.npy"), "rb") as file:
+                np.lib.format.read_magic(file)
+                shape, _, kind = np.lib.format.read_array_header_1_0(file)
+                # A large model has more files than a process may keep open.
+                mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+                self.open[name] = np.ndarray(shape, kind, mapped, file.tell())
         return self.open[name]
 
+    def counts_at(self, shard: int, rows: np.ndarray) -> np.ndarray:
+        """The counts in some rows of a range, as :func:`_save_counts` wrote them."""
+        count = self.map(f"{self.counts}-{shard}")[rows].astype(np.int64)
+        high = np.flatnonzero((count == _HIGH).any(axis=1))
+        if len(high):
+            whole = self.map(f"{self.counts}-{shard}-high")
+            count[high] = whole[np.searchsorted(whole[:, 0], rows[high]), 1:]
+        return count
+
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overall place and count of each hash; -1 and 0 for those not in the table."""
         order = np.argsort(wanted)
         ordered = wanted[order]
-        place, count = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), *self.shape), np.int64)
+        place, count = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.columns), np.int64)
         at = np.append(np.searchsorted(ordered, self.starts), len(ordered))
         for shard in np.flatnonzero(np.diff(at)).tolist():
             if not self.sizes.get(shard):
@@ -130,8 +184,8 @@ class _Files:
             found = np.minimum(np.searchsorted(keys, ordered[some]), len(keys) - 1)
             same = keys[found] == ordered[some]
             place[order[some][same]] = self.base[shard] + found[same]
-            count[order[some][same]] = self.map(f"{self.counts}-{shard}")[found[same]]
-        return place, count
+            count[order[some][same]] = self.counts_at(shard, found[same])
+        return place, count if self.columns > 1 else count[:, 0]
 
 
 def _key(grams: np.ndarray) -> np.ndarray:
@@ -166,17 +220,21 @@ def _step(kind: int, keys: np.ndarray, values: np.ndarray, counts: np.ndarray, s
     """One row for each range of the sorted ``keys``, with the values and counts of it."""
     at = np.append(np.searchsorted(keys, _shard_starts(shards)), len(keys))
     full = np.flatnonzero(np.diff(at)).tolist()
-    return pa.table([pa.array([kind] * len(full), pa.int32()), pa.array(full, pa.int32()), pa.array([values[at[i]:at[i + 1]].tobytes() for i in full], pa.binary()),
-                     pa.array([counts[at[i]:at[i + 1]].astype(np.int64).tobytes() for i in full], pa.binary())], names=["kind", "shard", "keys", "counts"])
+    return pa.table([pa.array([kind] * len(full), pa.int32()), pa.array(full, pa.int32()), pa.array([_squeezed(values[at[i]:at[i + 1]] if kind == _GRAMS else _gaps(values[at[i]:at[i + 1]])) for i in full], pa.binary()),
+                     pa.array([_squeezed(counts[at[i]:at[i + 1]].astype(np.int64)) for i in full], pa.binary())], names=["kind", "shard", "keys", "counts"])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], words: _Files, order: int, begin: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterator[pa.RecordBatch], words: _Files, order: int, begin: int, shards: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """Distinct n-grams in the ranges of one turn."""
+    below = np.uint64(64 - (shards.bit_length() - 1))
     parts: list[tuple[np.ndarray, ...]] = []
     for part in pieces(batches, size=_PIECE):
         tokens, at = _with_ends(*word_hashes(part.column("text")), _END)
         grams = _grams(words.find(tokens)[0], at, order, begin).astype(np.uint32)
-        parts.append(_distinct(_key(grams), grams, summed=np.ones(len(grams), np.int64)))
-        if len(parts) > 16:
+        keys = _key(grams)
+        mine = np.flatnonzero((keys >> below) % np.uint64(_TURNS) == turn)
+        parts.append(_distinct(keys[mine], grams[mine], summed=np.ones(len(mine), np.int64)))
+        if len(parts) > 8:
             keys, grams, counts = map(np.concatenate, zip(*parts, strict=True))
             parts = [_distinct(keys, grams, summed=counts)]
             if len(parts[0][0]) > _HELD:
@@ -193,8 +251,8 @@ def _write_grams(table: pa.Table, folder: str, order: int, begin: int, shards: i
     text. Those with more than one ``begin`` only carry that count down and are no n-grams of this order.
     """
     shard = table.column("shard")[0].as_py()
-    grams = _joined(table, "keys", np.uint32).reshape(-1, order)
-    keys, grams, counts = _distinct(_key(grams), grams, summed=_joined(table, "counts", np.int64))
+    grams = np.concatenate(_restored(table.column("keys"), np.uint32, order)).reshape(-1, order)
+    keys, grams, counts = _distinct(_key(grams), grams, summed=np.concatenate(_restored(table.column("counts"), np.int64)))
     real = grams[:, 1] != begin if order > 1 else np.ones(len(keys), bool)
     out = []
     if order > 1:
@@ -203,7 +261,7 @@ def _write_grams(table: pa.Table, folder: str, order: int, begin: int, shards: i
     keys, grams, counts = keys[real], grams[real], counts[real]
     if len(keys):
         _save(folder, f"grams-{order}-{shard}", keys)
-        _save(folder, f"gram-counts-{order}-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
+        _save_counts(folder, f"gram-counts-{order}-{shard}", counts)
     if order > 1:
         # The total of a context's n-grams, and how many of them count 1, 2 and more.
         told = np.column_stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
@@ -217,9 +275,9 @@ def _write_grams(table: pa.Table, folder: str, order: int, begin: int, shards: i
 def _write_contexts(table: pa.Table, folder: str, order: int) -> pa.Table:
     """Writes a range of the contexts of one order; tells its size."""
     shard = table.column("shard")[0].as_py()
-    keys, told = _distinct(_joined(table, "keys", np.uint64), summed=_joined(table, "counts", np.int64).reshape(-1, 4))
+    keys, told = _distinct(_sorted_keys(table.column("keys")), summed=np.concatenate(_restored(table.column("counts"), np.int64, 4)))
     _save(folder, f"contexts-{order}-{shard}", keys)
-    _save(folder, f"context-counts-{order}-{shard}", told.astype(np.uint32 if told.max() < 1 << 32 else np.uint64))
+    _save_counts(folder, f"context-counts-{order}-{shard}", told)
     return pa.table({"shard": pa.array([shard], pa.int32()), "n": [len(keys)]})
 
 
@@ -282,6 +340,18 @@ class NgramModel:
         return np.log10(chance), count
 
 
+def hash_ranges(size: int, partitions: int) -> int:
+    """Into how many ranges, a power of two, hashes are parted for so many bytes of text."""
+    return 1 << (max(2, partitions, -(-size // _RANGE)) - 1).bit_length()
+
+
+def _drop_step(folder: str, order: int, kind: int, turn: int) -> None:
+    """Removes rows that this fit has written between two of its jobs, once the second has read them."""
+    path = os.path.join(folder, f"step-{order}", f"kind={kind}", f"turn={turn}")
+    if os.path.exists(path):
+        shutil.rmtree(path)
+
+
 def fit(texts: DataFrame, order: int = 2) -> NgramModel:
     """Counts a model of n-grams up to ``order`` words over all rows of the column ``text``; NULL is an empty text."""
     if order < 2:
@@ -291,33 +361,44 @@ def fit(texts: DataFrame, order: int = 2) -> NgramModel:
     shared = work_dir(spark, "language-model")
     folder = _local(shared)
     os.makedirs(folder, exist_ok=True)
-    shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    told = (texts.mapInArrow(partial(_count_words, shards=shards), _PACKED).groupBy("shard")
-            .applyInArrow(lambda table: _write_words(table, folder), "shard int, n long, total long").collect())
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = hash_ranges(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with freed_shuffles(spark):
+        told = (texts.mapInArrow(partial(_count_words, shards=shards), _PACKED).groupBy("shard")
+                .applyInArrow(lambda table: _write_words(table, folder), "shard int, n long, total long").collect())
     words = _Files(folder, {r.shard: r.n for r in told}, shards, "words", "word-counts")
     begin, tokens = int(words.base[-1]), sum(r.total for r in told)
     if begin >= (1 << 32) - 2:
         raise ValueError("the vocabulary has more than 2**32 words")
     if not tokens:
         return NgramModel(words, 0, [], 0, 1.0)
-    grams = texts.mapInArrow(partial(_count_grams, words=words, order=order, begin=begin, shards=shards), _STEPS)
     orders: list[Order] = []
-    sizes = np.zeros(6, np.int64)
+    sizes, step = np.zeros(6, np.int64), None
     with freed_shuffles(spark):
         for n in range(order, 0, -1):
             path = f"{shared}/step-{n}"
-            (grams.groupBy("shard").applyInArrow(lambda table: _write_grams(table, folder, n, begin, shards), _STEPS)
-             .write.option("compression", "zstd").parquet(path))
-            step = spark.read.schema(_STEPS).parquet(path)
+            for turn in range(_TURNS):
+                if step is None:
+                    grams = texts.mapInArrow(partial(_count_grams, words=words, order=order, begin=begin, shards=shards, turn=turn), _STEPS)
+                else:
+                    grams = step.filter((F.col("kind") == _GRAMS) & (F.col("turn") == turn)).drop("turn")
+                (grams.groupBy("shard").applyInArrow(lambda table: _write_grams(table, folder, n, begin, shards), _STEPS)
+                 .withColumn("turn", F.col("shard") % _TURNS)
+                 .write.mode("append").partitionBy("kind", "turn").option("compression", "none").parquet(path))
+                _drop_step(folder, n + 1, _GRAMS, turn)
+            step = spark.read.schema(f"{_STEPS}, turn int").parquet(path)
             by_shard = {r.shard: np.frombuffer(r.counts, np.int64) for r in step.filter(F.col("kind") == _SIZES).collect()}
             sizes = np.sum([*by_shard.values()], axis=0)
             contexts = None
             if n > 1:
-                found = (step.filter(F.col("kind") == _CONTEXTS).groupBy("shard")
-                         .applyInArrow(lambda table: _write_contexts(table, folder, n), "shard int, n long").collect())
-                contexts = _Files(folder, {r.shard: r.n for r in found}, shards, f"contexts-{n}", f"context-counts-{n}", 4)
+                found = {}
+                for turn in range(_TURNS):
+                    told = (step.filter((F.col("kind") == _CONTEXTS) & (F.col("turn") == turn)).groupBy("shard")
+                            .applyInArrow(lambda table: _write_contexts(table, folder, n), "shard int, n long").collect())
+                    found |= {r.shard: r.n for r in told}
+                    _drop_step(folder, n, _CONTEXTS, turn)
+                contexts = _Files(folder, found, shards, f"contexts-{n}", f"context-counts-{n}", 4)
             orders.insert(0, Order(_Files(folder, {k: int(v[0]) for k, v in by_shard.items()}, shards, f"grams-{n}", f"gram-counts-{n}"), contexts, discounts(*sizes[2:].tolist())))
-            grams = step.filter(F.col("kind") == _GRAMS)
     distinct, continuations, once, twice = sizes[:4].tolist()
     spare = float(orders[0].discounts[1:] @ [once, twice, distinct - once - twice]) / continuations
     return NgramModel(words, tokens, orders, continuations, spare)
