@@ -69,3 +69,11 @@ def test_sequences_partition_by_patient_and_day(spark, sf001):
 def test_inputs_are_read_once_for_each_use(spark, sf001, module, name, scans):
     plan = plan_of(getattr(importlib.import_module(f"strata.plans.{module}"), name)(spark, sf001))
     assert plan.count("FileScan") <= scans
+
+
+def test_event_metrics_spread_events_before_counting_ids(spark, sf001):
+    from strata.plans.events import bronze_medical_events_quality_metrics
+
+    plan = bronze_medical_events_quality_metrics(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is printed from the result down to the scan.
+    assert "RepartitionByExpression [event_id" in plan[plan.rindex("Aggregate"):]
