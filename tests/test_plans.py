@@ -77,3 +77,13 @@ def test_event_metrics_spread_events_before_counting_ids(spark, sf001):
     plan = bronze_medical_events_quality_metrics(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # The plan is printed from the result down to the scan.
     assert "RepartitionByExpression [event_id" in plan[plan.rindex("Aggregate"):]
+
+
+def test_neighbours_spread_a_key_that_a_join_has_gathered(spark):
+    from strata.operators.sequence import with_neighbours
+
+    events = spark.createDataFrame([("p", 1, 1), ("p", 2, 2)], "patient string, day int, event int")
+    known = events.join(spark.createDataFrame([("p",)], "patient string").hint("merge"), "patient", "left_semi")
+    plan = plan_of(with_neighbours(known, "patient", "day", "event", ["event"], leads=1))
+    assert "SortMergeJoin" in plan
+    assert any("hashpartitioning(patient" in line and ", day" in line for line in plan.splitlines())
