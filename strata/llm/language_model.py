@@ -175,7 +175,13 @@ class _Files:
         """Overall place and count of each hash; -1 and 0 for those not in the table."""
         order = np.argsort(wanted)
         ordered = wanted[order]
-        place, count = np.full(len(wanted), -1, np.int64), np.zeros((len(wanted), self.columns), np.int64)
+        first = np.ones(len(wanted), bool)
+        first[1:] = ordered[1:] != ordered[:-1]
+        # Most words and many n-grams repeat within a piece of text; each is looked up once.
+        row = np.empty(len(wanted), np.int64)
+        row[order] = np.cumsum(first) - 1
+        ordered = ordered[first]
+        place, count = np.full(len(ordered), -1, np.int64), np.zeros((len(ordered), self.columns), np.int64)
         at = np.append(np.searchsorted(ordered, self.starts), len(ordered))
         for shard in np.flatnonzero(np.diff(at)).tolist():
             if not self.sizes.get(shard):
@@ -183,9 +189,9 @@ class _Files:
             keys, some = self.map(f"{self.keys}-{shard}"), slice(at[shard], at[shard + 1])
             found = np.minimum(np.searchsorted(keys, ordered[some]), len(keys) - 1)
             same = keys[found] == ordered[some]
-            place[order[some][same]] = self.base[shard] + found[same]
-            count[order[some][same]] = self.counts_at(shard, found[same])
-        return place, count if self.columns > 1 else count[:, 0]
+            place[some][same] = self.base[shard] + found[same]
+            count[some][same] = self.counts_at(shard, found[same])
+        return place[row], count[row] if self.columns > 1 else count[row, 0]
 
 
 def _key(grams: np.ndarray) -> np.ndarray:
@@ -336,7 +342,9 @@ class NgramModel:
                 continue
             told = order.contexts.find(_key(own[:, :-1]))[1]
             total = np.maximum(told[:, 0], 1)
-            chance = left / total + np.where(told[:, 0] > 0, told[:, 1:] @ order.discounts[1:] / total, 1.0) * chance
+            # Not a matrix product, which numpy would spread over threads that mostly wait for each other.
+            taken = sum(told[:, k] * order.discounts[k] for k in (1, 2, 3))
+            chance = left / total + np.where(told[:, 0] > 0, taken / total, 1.0) * chance
         return np.log10(chance), count
 
 
