@@ -84,3 +84,19 @@ def test_a_large_month_is_written_by_several_tasks_and_sorted_by_patient(spark,
     for file in files:
         ids = [r["patient_id"] for r in spark.read.parquet(file).collect()]
         assert ids == sorted(ids)
+
+
+def test_stored_tables_are_not_cached_to_be_ingested(spark, sf001, scratch):
+    from strata.sources.tables import IDENTITY_LINKS, read_table, stream_table
+    from strata.streaming.ingest import drain, read_output, route_stream
+
+    cached = []
+
+    def output(batch):
+        cached.append(batch.storageLevel.useMemory)
+        return batch
+
+    source = stream_table(spark, sf001, IDENTITY_LINKS)
+    drain({"links": route_stream(source, {"links": output, "again": output}, f"{scratch}/out", f"{scratch}/checkpoint")})
+    assert cached == [False, False]
+    assert read_output(spark, f"{scratch}/out", "again").count() == read_table(spark, sf001, IDENTITY_LINKS).count()
